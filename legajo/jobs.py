@@ -447,3 +447,22 @@ def cases_csv_export(spark, base):
     back = read_csv(spark, path, cases.schema)
     return back.select("row_id", "fecha_ingreso", "anio", "ipp", "delito_raw", "caratula_anonimizada",
                        "estado_match_ministerio")
+
+
+# --- streaming --------------------------------------------------------------
+
+def ruling_metrics_stream(spark, base):
+    """Per-case ruling metrics kept current from the ruling lines as a stream."""
+    from legajo.session import output_path
+    from legajo.streaming.incremental import ruling_metrics_stream as run
+    out = run(spark, base, output_path(spark, base, "streams/ruling_metrics"))
+    return out.select("ipp_canonico", "n_resoluciones", "fecha_primera_resolucion",
+                      "fecha_ultima_resolucion", "categorias_resolucion", "tiene_cierre_proceso",
+                      "tiene_rebeldia")
+
+
+def intake_month_stream(spark, base):
+    """Opened cases per court and month kept current from the intake stream."""
+    from legajo.session import output_path
+    from legajo.streaming.incremental import intake_month_stream as run
+    return run(spark, base, output_path(spark, base, "streams/intake_months"))
