@@ -466,3 +466,23 @@ def intake_month_stream(spark, base):
     from legajo.session import output_path
     from legajo.streaming.incremental import intake_month_stream as run
     return run(spark, base, output_path(spark, base, "streams/intake_months"))
+
+
+# --- incremental refreshes --------------------------------------------------
+
+def current_file_refresh(spark, base):
+    """Replace only the current workbook's slice of the partitioned resolutions table."""
+    from legajo.plans.refresh import refresh_current_source
+    from legajo.session import output_path
+    out = refresh_current_source(spark, base, output_path(spark, base, "resolutions_by_source"))
+    return out.select("row_id", "parte_idx", "ipp_canonico", "categoria_resolucion", "fuente_raw")
+
+
+def linkage_refresh_merge(spark, base):
+    """Merge changed per-case ruling metrics into the bucketed linked table."""
+    from legajo.plans.refresh import merge_linkage
+    from legajo.session import output_path
+    out = merge_linkage(spark, builds.cases_frame(spark, base), builds.resolutions_frame(spark, base),
+                        output_path(spark, base, "linked_cases_by_bucket"))
+    return out.select("row_id", "ipp_canonico", "n_resoluciones", "dias_hasta_primera_resolucion",
+                      "dias_proceso")
