@@ -18,38 +18,45 @@ ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
 BARE_YEAR = r"^(\d{4})(?:\.0)?$"
 
 
-def parse_iso_timestamp(c: Column) -> Column:
-    """Timestamp (without zone) of an ISO date or date-time; else null."""
-    s = unicode_trim(c)
-    ok = s.rlike(ISO_DATETIME)
+def parse_iso_timestamp(c: Column, trimmed: bool = False) -> Column:
+    """Timestamp (without zone) of an ISO date or date-time; else null.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ISO_DATETIME, i)
+    The fields sit at fixed offsets once the shape is checked, so they are
+    cut with ``substring`` after a single regex test.
+    """
+    s = c if trimmed else unicode_trim(c)
 
-    def num(i: int) -> Column:
-        return F.coalesce(part(i).try_cast("int"), F.lit(0))
+    def field(pos: int, size: int) -> Column:
+        return F.substring(s, pos, size).try_cast("int")
 
+    has_time = F.length(s) > 10
+    zero = F.lit(0)
     ts = F.try_make_timestamp_ntz(
-        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-        num(4), num(5), num(6).cast("decimal(16,6)"),
+        field(1, 4), field(6, 2), field(9, 2),
+        F.when(has_time, field(12, 2)).otherwise(zero),
+        F.when(has_time, field(15, 2)).otherwise(zero),
+        F.when(has_time, field(18, 2)).otherwise(zero).cast("decimal(16,6)"),
     )
-    return F.when(ok, ts)
+    return F.when(s.rlike(ISO_DATETIME), ts)
+
+
+def bare_year(s: Column, years: tuple[int, int] = profile.BARE_YEAR_RANGE) -> Column:
+    """The year of a trimmed ``2018`` or ``2018.0`` cell inside ``years``, else null."""
+    year_txt = F.substring(s, 1, 4).try_cast("long")
+    return F.when(s.rlike(BARE_YEAR) & year_txt.between(years[0], years[1]), year_txt)
 
 
-def parse_year_or_date(c: Column,
-                       years: tuple[int, int] = profile.BARE_YEAR_RANGE) -> tuple[Column, Column, Column]:
+def parse_year_or_date(c: Column, years: tuple[int, int] = profile.BARE_YEAR_RANGE,
+                       trimmed: bool = False) -> tuple[Column, Column, Column]:
     """Split a year-or-date cell into (timestamp, year, month).
 
-    A bare year (``2018`` or ``2018.0``) inside ``years`` gives the year only;
-    anything else is parsed as an ISO date or date-time.
+    A bare year inside ``years`` gives the year only; anything else is
+    parsed as an ISO date or date-time.
     """
-    s = unicode_trim(c)
-    year_txt = F.regexp_extract(s, BARE_YEAR, 1)
-    bare = F.coalesce(year_txt.try_cast("int").between(years[0], years[1]), F.lit(False))
-    ts = F.when(~bare, parse_iso_timestamp(s))
-    year = F.when(bare, year_txt.try_cast("long")).otherwise(F.year(ts).cast("long"))
-    month = F.month(ts).cast("long")
-    return ts, year, month
+    s = c if trimmed else unicode_trim(c)
+    year_only = bare_year(s, years)
+    ts = F.when(year_only.isNull(), parse_iso_timestamp(s, trimmed=True))
+    return ts, F.coalesce(year_only, F.year(ts).cast("long")), F.month(ts).cast("long")
 
 
 def month_label(ts: Column) -> Column:

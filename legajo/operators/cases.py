@@ -63,8 +63,9 @@ def drop_blank_rows(intake: DataFrame, fields: Sequence[str] = KEY_FIELDS) -> Da
 def intake_prepare(intake: DataFrame, min_year: int = profile.MIN_INTAKE_YEAR) -> DataFrame:
     """Trim text, parse the intake date, keep lines dated ``min_year`` or later,
     and keep raw audit copies of the offence and procedure."""
-    dated = pass_through(drop_blank_rows(intake),
-                         {"fecha_ingreso": parse_iso_timestamp(F.col("fecha_ingreso"))})
+    trimmed = pass_through(drop_blank_rows(intake), {"_date_txt": unicode_trim(F.col("fecha_ingreso"))})
+    dated = pass_through(trimmed, {"fecha_ingreso": parse_iso_timestamp(F.col("_date_txt"), trimmed=True)}) \
+        .drop("_date_txt")
     out = (dated.filter(F.year(F.col("fecha_ingreso")) >= min_year)
            .withColumn("anio", F.year("fecha_ingreso").cast("long"))
            .withColumns({c: unicode_trim(F.col(c)) for c in TRIMMED_FIELDS + ("dependencia",)}))
@@ -126,7 +127,7 @@ def procedure_override(cleaned: Column) -> Column:
 def standardize_offence(df: DataFrame, offence_dictionary: DataFrame, attempt_free: str) -> DataFrame:
     """Look up ``match_key(attempt_free)`` in the offence dictionary; fall back
     to the key, then to ``delito_no_informado``."""
-    lookup = broadcast_if_small(offence_lookup_table(offence_dictionary))
+    lookup = broadcast_if_small(offence_lookup_table(offence_dictionary), bound_by=offence_dictionary)
     keyed = df.withColumn("_offence_key", match_key(F.col(attempt_free)))
     joined = keyed.join(lookup, keyed["_offence_key"] == lookup["dict_key"], "left")
     std = F.coalesce(F.col("dict_estandar"), F.col("_offence_key"), F.lit("delito_no_informado"))
@@ -139,7 +140,7 @@ def standardize_offence(df: DataFrame, offence_dictionary: DataFrame, attempt_fr
 
 def standardize_procedure(df: DataFrame, procedure_dictionary: DataFrame, cleaned: str) -> DataFrame:
     """Override rules first, then the dictionary, then the cleaned text."""
-    lookup = broadcast_if_small(procedure_lookup_table(procedure_dictionary))
+    lookup = broadcast_if_small(procedure_lookup_table(procedure_dictionary), bound_by=procedure_dictionary)
     joined = df.join(lookup, df[cleaned] == lookup["dict_key"], "left")
     std = F.coalesce(procedure_override(F.col(cleaned)), F.col("dict_tramite"), F.col(cleaned))
     return joined.withColumn("tipo_tramite_estandar", std).drop("dict_key", "dict_tramite")
@@ -162,7 +163,7 @@ def build_cases(intake: DataFrame, offence_dictionary: DataFrame, offence_bridge
         "posible_delito_multiple", multiple_offence(offence, F.col("es_proceso_especial")))
 
     crosswalk = broadcast_if_small(catalog_crosswalk(offence_bridge, offence_catalog)
-                                   .withColumnRenamed("delito_estandar", "_cw_key"))
+                                   .withColumnRenamed("delito_estandar", "_cw_key"), bound_by=offence_bridge)
     matched = flagged.join(crosswalk, flagged["delito_estandar"] == crosswalk["_cw_key"], "left")
     state = (F.when(F.col("es_proceso_especial"), F.lit("proceso_especial"))
              .when(F.col("delito_informado") == "no", F.lit("sin_delito_informado"))

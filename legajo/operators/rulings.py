@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legajo import profile
-from legajo.functions.dates import parse_year_or_date
+from legajo.functions.dates import bare_year, parse_iso_timestamp
 from legajo.functions.identifiers import with_case_id
 from legajo.functions.text import token_key, unicode_trim
 from legajo.operators.lookups import ruling_lookup_table
@@ -89,13 +89,24 @@ def split_explode(rulings: DataFrame, cell: str = "resolucion") -> DataFrame:
 
 
 def with_ruling_dates(df: DataFrame, cell: str = "anio_celda") -> DataFrame:
-    ts, year, month = parse_year_or_date(F.col(cell))
-    return df.withColumns({"fecha_resolucion": ts, "anio_resolucion": year, "mes_resolucion": month})
+    """Add ruling date, year and month.
+
+    The trimmed cell and the parsed date are materialised as columns, so
+    the year and month reuse them instead of parsing again.
+    """
+    trimmed = df.withColumn("_cell", unicode_trim(F.col(cell)))
+    year_only = bare_year(F.col("_cell"))
+    dated = trimmed.withColumn(
+        "fecha_resolucion", F.when(year_only.isNull(), parse_iso_timestamp(F.col("_cell"), trimmed=True)))
+    return (dated.withColumns({
+        "anio_resolucion": F.coalesce(F.year("fecha_resolucion").cast("long"), year_only),
+        "mes_resolucion": F.month("fecha_resolucion").cast("long"),
+    }).drop("_cell"))
 
 
 def resolution_lookup(parts: DataFrame, ruling_dictionary: DataFrame) -> DataFrame:
     """Canonical ruling, category (``sin_match`` on a miss) and validation mark."""
-    lookup = broadcast_if_small(ruling_lookup_table(ruling_dictionary))
+    lookup = broadcast_if_small(ruling_lookup_table(ruling_dictionary), bound_by=ruling_dictionary)
     keyed = parts.withColumn("_token", token_key(F.col("parte")))
     joined = keyed.join(lookup, keyed["_token"] == lookup["dict_key"], "left")
     return (joined
@@ -151,7 +162,7 @@ def token_inventory(parts: DataFrame, ruling_dictionary: DataFrame, examples: in
               .agg(F.array_sort(F.collect_list("parte")).alias("ejemplos_raw")))
     known = (ruling_dictionary.select(token_key(F.col("token_normalizado")).alias("dict_key"))
              .filter(F.col("dict_key").isNotNull()).distinct())
-    known = broadcast_if_small(known)
+    known = broadcast_if_small(known, bound_by=ruling_dictionary)
     joined = (agg.join(sample, "token_normalizado", "left")
               .join(known, F.col("token_normalizado") == known["dict_key"], "left"))
     return joined.select(

@@ -19,7 +19,7 @@ from legajo.operators.indicators import normalize_indicators, pivot_indicators
 from legajo.operators.linkage import attach_metrics, case_metrics, link_audit
 from legajo.operators.reconcile import REPORT_COLUMNS, monthly_series, reconciliation_report
 from legajo.operators.rulings import build_resolutions
-from legajo.session import output_path
+from legajo.session import output_path, spread
 from legajo.sources.tables import Tables
 
 
@@ -48,13 +48,13 @@ def publish(df: DataFrame, path: str, checks: Sequence[Check], table: str,
 
 def cases_frame(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return build_cases(t.case_intake, t.offence_dictionary, t.offence_bridge, t.offence_catalog,
+    return build_cases(spread(t.case_intake), t.offence_dictionary, t.offence_bridge, t.offence_catalog,
                        t.procedure_dictionary)
 
 
 def resolutions_frame(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return build_resolutions(t.ruling_rows, t.ruling_dictionary)
+    return build_resolutions(spread(t.ruling_rows), t.ruling_dictionary)
 
 
 def linked_frame(cases: DataFrame, resolutions: DataFrame) -> DataFrame:

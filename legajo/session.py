@@ -64,7 +64,25 @@ def output_path(spark: SparkSession, base: str, table: str) -> str:
     return f"{shared_dir(spark)}/{tag}/{table}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only for a side whose row count is checked to be small."""
-    n = df.limit(max_rows + 1).count()
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bound_by: DataFrame | None = None) -> DataFrame:
+    """Broadcast hint only for a side whose row count is checked to be small.
+
+    ``bound_by`` is a table with at least as many rows as ``df`` (the raw
+    dictionary behind a deduplicated lookup); counting it is a cheap scan.
+    """
+    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy row-wise work over all cores.
+
+    A table landed as a few large files scans in fewer tasks than there are
+    cores; then the rows are redistributed round-robin before the text work.
+    A table of many files already scans in parallel and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
