@@ -159,10 +159,10 @@ def yearly_peak(cases: DataFrame) -> DataFrame:
 
 
 def match_distribution(cases: DataFrame) -> DataFrame:
-    total = _total(cases)
-    return (cases.groupBy("estado_match_ministerio")
-            .agg(F.count(F.lit(1)).cast("long").alias("casos"))
-            .withColumn("pct", _pct(F.col("casos"), total)))
+    counts = (cases.groupBy("estado_match_ministerio")
+              .agg(F.count(F.lit(1)).cast("long").alias("casos")))
+    total = counts.agg(F.sum("casos")).scalar()
+    return counts.withColumn("pct", _pct(F.col("casos"), total))
 
 
 def outcome_shares(linked: DataFrame, flags: Sequence[str] = OUTCOME_FLAGS) -> DataFrame:
@@ -193,18 +193,28 @@ def procedure_counts(cases: DataFrame) -> DataFrame:
 
 
 def top_offences(cases: DataFrame, top_n: int = 10, highlight: int = 2) -> DataFrame:
-    top = _top(offence_counts(cases), "delito_estandar", top_n)
-    lead = top.filter(F.col("rank") <= highlight).agg(F.sum("casos")).scalar()
+    """Top offences; the total is summed from the same per-offence counts, so
+    the cases table is aggregated once."""
+    counts = offence_counts(cases)
+    top = _top(counts, "delito_estandar", top_n)
+    total = counts.agg(F.sum("casos")).scalar()
+    # the leading rows sit among the top_n already ranked, a tiny window
+    lead = F.sum(F.when(F.col("rank") <= highlight, F.col("casos"))).over(Window.partitionBy())
     return top.select("rank", "delito_estandar", "casos",
                       (F.col("rank") <= highlight).alias("destacado"),
-                      _pct(F.coalesce(lead, F.lit(0)), _total(cases)).alias("pct_top2"))
+                      _pct(F.coalesce(lead, F.lit(0)), total).alias("pct_top2"))
 
 
 def top_procedures(cases: DataFrame, top_n: int = 10) -> DataFrame:
-    top = _top(procedure_counts(cases), "tipo_tramite_estandar", top_n)
-    lead = top.filter(F.col("rank") == 1).agg(F.max("casos")).scalar()
+    """Top procedures; the leader's share is over all cases, null procedures
+    included, counted in the same aggregate as the per-procedure counts."""
+    counts = (cases.groupBy("tipo_tramite_estandar")
+              .agg(F.count(F.lit(1)).cast("long").alias("casos")))
+    total = counts.agg(F.sum("casos")).scalar()
+    top = _top(counts.filter(F.col("tipo_tramite_estandar").isNotNull()), "tipo_tramite_estandar", top_n)
+    lead = F.max(F.when(F.col("rank") == 1, F.col("casos"))).over(Window.partitionBy())
     return top.select("rank", "tipo_tramite_estandar", "casos",
-                      _pct(F.coalesce(lead, F.lit(0)), _total(cases)).alias("pct_lider"))
+                      _pct(F.coalesce(lead, F.lit(0)), total).alias("pct_lider"))
 
 
 def top_offence_trend(cases: DataFrame, top_n: int = 5) -> DataFrame:

@@ -1,0 +1,244 @@
+"""Spreadsheet workbooks as tables, and file manifests.
+
+Workbooks are read with the ``binaryFile`` source, so files are listed and
+decoded in parallel, one task per file batch. Each file is decoded inside its
+task by ``mapInArrow`` with the standard library (``zipfile`` and an
+incremental XML parser) into long cell rows (file, row, column, value); no
+workbook passes through the driver. Cells typed as dates are written as
+ISO date-times, which is what tells a year such as 2017 from a date serial.
+"""
+
+from __future__ import annotations
+
+import io
+import logging
+import re
+import zipfile
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from xml.etree import ElementTree as ET
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from legajo.functions.text import fold_header
+from legajo.sources.headers import conform_headers
+
+log = logging.getLogger(__name__)
+
+CELL_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("sheet_row", T.LongType()),
+    T.StructField("col_pos", T.IntegerType()),
+    T.StructField("value", T.StringType()),
+])
+
+_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+# Built-in number formats that display dates or date-times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | set(range(45, 48))
+_EXCEL_EPOCH = datetime(1899, 12, 30)
+
+
+def _col_number(ref: str) -> int:
+    n = 0
+    for ch in ref:
+        if ch.isalpha():
+            n = n * 26 + (ord(ch.upper()) - 64)
+        else:
+            break
+    return n
+
+
+def _text_of(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{_NS}t"))
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format shows a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ET.fromstring(zf.read("xl/styles.xml"))
+    custom = {}
+    fmts = root.find(f"{_NS}numFmts")
+    if fmts is not None:
+        for f in fmts:
+            code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", "")).lower()
+            custom[int(f.get("numFmtId"))] = bool(re.search(r"[dy]", code))
+    out = set()
+    xfs = root.find(f"{_NS}cellXfs")
+    for i, xf in enumerate(xfs if xfs is not None else []):
+        fid = int(xf.get("numFmtId", "0"))
+        if fid in _DATE_FORMAT_IDS or custom.get(fid, False):
+            out.add(i)
+    return out
+
+
+def _first_sheet(zf: zipfile.ZipFile) -> str:
+    names = zf.namelist()
+    if "xl/workbook.xml" in names and "xl/_rels/workbook.xml.rels" in names:
+        wb = ET.fromstring(zf.read("xl/workbook.xml"))
+        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+        sheets = wb.find(f"{_NS}sheets")
+        if sheets is not None and len(sheets):
+            rid = sheets[0].get(f"{_REL_NS}id")
+            for rel in rels:
+                if rel.get("Id") == rid:
+                    target = rel.get("Target").lstrip("/")
+                    return target if target.startswith("xl/") else f"xl/{target}"
+    return "xl/worksheets/sheet1.xml"
+
+
+def decode_workbook(content: bytes) -> Iterator[tuple[int, int, str]]:
+    """(row, column, text) of every non-empty cell of the first sheet."""
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in zf.namelist():
+        for _, node in ET.iterparse(zf.open("xl/sharedStrings.xml")):
+            if node.tag == f"{_NS}si":
+                shared.append(_text_of(node))
+                node.clear()
+    dates = _date_styles(zf)
+    for _, node in ET.iterparse(zf.open(_first_sheet(zf))):
+        if node.tag != f"{_NS}c":
+            continue
+        ref = node.get("r", "")
+        kind = node.get("t", "n")
+        v = node.find(f"{_NS}v")
+        if kind == "inlineStr":
+            text = _text_of(node)
+        elif v is None or v.text is None:
+            text = None
+        elif kind == "s":
+            text = shared[int(v.text)]
+        elif kind == "b":
+            text = "TRUE" if v.text == "1" else "FALSE"
+        elif kind == "n" and int(node.get("s", "0")) in dates:
+            stamp = _EXCEL_EPOCH + timedelta(days=float(v.text))
+            text = stamp.isoformat(sep=" ", timespec="seconds")
+        else:
+            text = v.text
+        node.clear()
+        if text is not None:
+            row = int(re.sub(r"^[A-Za-z]+", "", ref))
+            yield row, _col_number(ref), text
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content").to_pylist()
+        for path, content in zip(paths, contents):
+            files, rows, cols, values = [], [], [], []
+            for r, c, v in decode_workbook(content):
+                files.append(path)
+                rows.append(r)
+                cols.append(c)
+                values.append(v)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(files, pa.string()), pa.array(rows, pa.int64()),
+                 pa.array(cols, pa.int32()), pa.array(values, pa.string())],
+                names=["source_file", "sheet_row", "col_pos", "value"])
+
+
+def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
+                        root: str | None = None) -> DataFrame:
+    """Long cell table of every workbook under ``folder``.
+
+    ``source_file`` is the path relative to ``root`` (default ``folder``).
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder)
+             .select("path", "content"))
+    cells = files.mapInArrow(_decode_batches, CELL_SCHEMA)
+    prefix = (root or folder).rstrip("/") + "/"
+    rel = F.regexp_replace(F.regexp_replace(F.col("source_file"), r"^file:", ""),
+                           "^" + re.escape(re.sub(r"^file:", "", prefix)), "")
+    return cells.withColumn("source_file", rel)
+
+
+def land_rows(cells: DataFrame, header_map: DataFrame, columns: list[str]) -> DataFrame:
+    """Wide rows (row 2 on) named by the conformed header of each column.
+
+    ``header_map`` has (source_file, col_pos, columna), for instance from
+    ``conform_headers`` over the header rows of the same workbooks.
+    """
+    # one header row per workbook column: bounded by files times header width
+    named = cells.filter(F.col("sheet_row") >= 2).join(
+        F.broadcast(header_map.filter(F.col("columna").isNotNull())), ["source_file", "col_pos"])
+    return (named.groupBy("source_file", "sheet_row")
+            .pivot("columna", columns).agg(F.first("value")))
+
+
+def header_rows(cells: DataFrame) -> DataFrame:
+    """The header cells (row 1) as (source_file, col_pos, header_text)."""
+    return (cells.filter(F.col("sheet_row") == 1)
+            .select("source_file", "col_pos", F.col("value").alias("header_text"),
+                    fold_header(F.col("value")).alias("folded")))
+
+
+def ingest_workbooks(spark: SparkSession, folder: str, pattern: str, columns: list[str]) -> DataFrame:
+    """Land the workbooks matching ``pattern`` as one wide table.
+
+    Each workbook's first row is its header; headers are conformed to
+    standard names (``conform_headers``) and every later row becomes one
+    output row carrying ``source_file`` and its ``sheet_row`` ordinal.
+    Rows with no filled cell do not exist in a workbook and yield no row.
+    """
+    cells = read_workbook_cells(spark, folder, pattern)
+    heads = header_rows(cells).select(F.lit(0).cast("long").alias("header_id"), "source_file",
+                                      "col_pos", "header_text")
+    header_map = conform_headers(heads).select("source_file", "col_pos", "columna")
+    return land_rows(cells, header_map, columns)
+
+
+# --- manifests --------------------------------------------------------------
+
+MANIFEST_SCHEMA = "file_name string, sha256 string, size_bytes long, generated_at string"
+
+
+def build_manifest(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """SHA-256, byte size and one UTC timestamp for each matching file."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder))
+    stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+                        F.sha2(F.col("content"), 256).alias("sha256"),
+                        F.col("length").alias("size_bytes"),
+                        stamp.alias("generated_at"))
+
+
+def write_manifest(manifest: DataFrame, path: str) -> None:
+    manifest.coalesce(1).write.mode("overwrite").json(path)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Manifest rows from JSON lines, or from one JSON object keyed by file name."""
+    text = spark.read.text(path, wholetext=True)
+    entry = "struct<sha256:string,size_bytes:bigint,generated_at:string>"
+    as_map = F.from_json(F.col("value"), f"map<string,{entry}>")
+    keyed = (text.filter(F.ltrim("value").startswith("{") & as_map.isNotNull()
+                         & ~F.col("value").contains("\"file_name\""))
+             .select(F.explode(as_map).alias("file_name", "e"))
+             .select("file_name", "e.sha256", "e.size_bytes", "e.generated_at"))
+    lines = spark.read.schema(MANIFEST_SCHEMA).json(path).filter(F.col("file_name").isNotNull())
+    return lines.unionByName(keyed)
+
+
+def verify_manifest(spark: SparkSession, folder: str, pattern: str, manifest: DataFrame) -> DataFrame:
+    """Status of each file against the manifest; mismatches only warn."""
+    current = build_manifest(spark, folder, pattern).drop("generated_at")
+    stored = manifest.select("file_name", F.col("sha256").alias("stored_sha256"),
+                             F.col("size_bytes").alias("stored_size_bytes"))
+    joined = current.join(stored, "file_name", "left")
+    status = (F.when(F.col("stored_sha256").isNull(), F.lit("unregistered"))
+              .when((F.col("sha256") == F.col("stored_sha256"))
+                    & (F.col("size_bytes") == F.col("stored_size_bytes")), F.lit("unchanged"))
+              .otherwise(F.lit("changed")))
+    report = joined.select("file_name", "sha256", "size_bytes", "stored_sha256", status.alias("status"))
+    flagged = report.filter(F.col("status") != "unchanged").select("file_name", "status").collect()
+    for row in flagged:
+        log.warning("workbook %s is %s against the manifest", row.file_name, row.status)
+    return report
