@@ -7,6 +7,7 @@ never touches earlier output and a rerun after a stop gives the same table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from legajo.operators.rulings import build_resolutions
 from legajo.session import output_path, spread
 from legajo.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def publish(df: DataFrame, path: str, checks: Sequence[Check], table: str,
             partition_by: Sequence[str] = ()) -> DataFrame:
@@ -98,8 +101,13 @@ def publish_reconciliation(spark: SparkSession, base: str, cases: DataFrame,
     """Validate both indicator contracts, build the report, reject extra
     columns and write it."""
     long, wide = indicator_frames(spark, base)
-    contracts.enforce(long, [c for c in contracts.indicator_long_checks() if c[0] != "valor"],
-                      "indicators_long")
+    # values may be missing; a row without a label has no slug, cannot feed
+    # any reconciled series and is reported instead of stopping the build
+    fatal = [c for c in contracts.indicator_long_checks() if c[0] not in ("valor", "indicador_slug")]
+    contracts.enforce(long, fatal, "indicators_long")
+    unlabeled = long.filter(F.col("indicador_slug").isNull()).count()
+    if unlabeled:
+        log.warning("%d indicator rows have no label and are left out of the reconciliation", unlabeled)
     contracts.enforce(wide, contracts.indicator_wide_checks(), "indicators_wide")
     report = reconciliation_report(wide, monthly_series(cases, resolutions))
     contracts.require_columns(report, REPORT_COLUMNS, "reconciliation_report")
