@@ -49,11 +49,15 @@ def attach_metrics(cases: DataFrame, metrics: DataFrame) -> DataFrame:
 
     Unmatched cases get count 0, false flags, an empty category string and
     null dates; the row count of ``cases`` is unchanged because the metrics
-    side has one row per id.
+    side has one row per id. Cases without an id join on a per-row key that
+    no ruling id can equal, so many id-less cases spread over all reducers
+    instead of hashing to one.
     """
     keyed = with_case_id(cases, "ipp")
-    m = metrics.withColumnRenamed("ipp_canonico", "_m_id")
-    joined = keyed.join(m, keyed["ipp_canonico"] == m["_m_id"], "left").drop("_m_id")
+    join_key = F.coalesce(F.col("ipp_canonico"), F.concat(F.lit("\u0000"), F.col("row_id").cast("string")))
+    keyed = keyed.withColumn("_join_key", join_key)
+    m = metrics.withColumnRenamed("ipp_canonico", "_join_key")
+    joined = keyed.join(m, "_join_key", "left").drop("_join_key")
     fills = {flag: F.coalesce(F.col(flag), F.lit(False)) for _, flag in profile.OUTCOME_CATEGORIES}
     fills.update({
         "n_resoluciones": F.coalesce(F.col("n_resoluciones"), F.lit(0)).cast("long"),
