@@ -373,12 +373,13 @@ def facet_filter(spark, base, years=(2024, 2025), offences=(), statuses=("match_
 
 
 def review_queue(spark, base):
-    """Review queue; also exported as headed UTF-8 CSV next to the tables."""
+    """Review queue, exported as headed UTF-8 CSV and returned as read back."""
     from legajo.session import output_path
-    from legajo.sources.csv_io import write_csv
+    from legajo.sources.csv_io import read_csv, write_csv
     queue = reports.review_queue(builds.cases_frame(spark, base))
-    write_csv(queue, output_path(spark, base, "review_queue_csv"))
-    return queue
+    path = output_path(spark, base, "review_queue_csv")
+    write_csv(queue, path)
+    return read_csv(spark, path, queue.schema)
 
 
 def yearly_peak(spark, base):

@@ -1,7 +1,7 @@
 """Headed UTF-8 CSV export that reads back to the same rows.
 
 Null and empty strings stay distinguishable: empty strings are written as
-``""`` and nulls as an unquoted empty field. Every field is quoted with
+``""`` and nulls as ``\\N``. Every field is quoted with
 double quotes and embedded quotes are doubled, so commas, quotes, tabs and
 line breaks survive; the reader parses records across lines.
 """
@@ -11,29 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Shared by writer and reader. Nulls are written as the unquoted token \N
+# and empty strings as "", so the two stay distinct; white space at the
+# edges of a value is kept.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
-    "emptyValue": '""',
-    "nullValue": "",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
+WRITE_OPTIONS = {"quoteAll": "true", "emptyValue": '""'}
+READ_OPTIONS = {"multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed UTF-8 CSV, replacing any earlier folder at ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with an explicit schema."""
-    return (spark.read.schema(schema)
-            .options(**CSV_OPTIONS)
-            .option("multiLine", "true")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    return spark.read.schema(schema).options(**CSV_OPTIONS).options(**READ_OPTIONS).csv(path)
