@@ -487,3 +487,17 @@ def linkage_refresh_merge(spark, base):
                         output_path(spark, base, "linked_cases_by_bucket"))
     return out.select("row_id", "ipp_canonico", "n_resoluciones", "dias_hasta_primera_resolucion",
                       "dias_proceso")
+
+
+# --- further reports ---------------------------------------------------------
+
+def court_monthly_backlog(spark, base):
+    return reports.court_monthly_backlog(_linked(spark, base))
+
+
+def procedure_offence_lags(spark, base):
+    return reports.procedure_offence_lags(_linked(spark, base))
+
+
+def ruling_category_mix(spark, base):
+    return reports.ruling_category_mix(builds.resolutions_frame(spark, base))

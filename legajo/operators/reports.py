@@ -296,3 +296,49 @@ def ruling_source_profile(resolutions: DataFrame) -> DataFrame:
         F.count_if(F.col("requiere_validacion")).cast("long").alias("a_validar"),
         F.count_distinct("ipp_canonico").cast("long").alias("ipp_distintos"),
     )
+
+
+def court_monthly_backlog(linked: DataFrame) -> DataFrame:
+    """Per court and month: cases opened, cases reaching their first ruling,
+    and cases still without one at month end.
+
+    A case counts as resolved in the month of the later of its intake and its
+    first ruling, so the pending count never goes below zero. The running
+    totals are windows partitioned by court over its months only.
+    """
+    opened = linked.select("dependencia", F.date_format("fecha_ingreso", "yyyy-MM").alias("periodo"),
+                           F.lit(1).alias("abiertas"), F.lit(0).alias("resueltas"))
+    first = F.col("fecha_primera_resolucion")
+    resolved = (linked.filter(first.isNotNull())
+                .select("dependencia",
+                        F.date_format(F.greatest(F.col("fecha_ingreso"), first), "yyyy-MM").alias("periodo"),
+                        F.lit(0).alias("abiertas"), F.lit(1).alias("resueltas")))
+    monthly = (opened.unionByName(resolved).groupBy("dependencia", "periodo")
+               .agg(F.sum("abiertas").cast("long").alias("abiertas"),
+                    F.sum("resueltas").cast("long").alias("con_primera_resolucion")))
+    running = Window.partitionBy("dependencia").orderBy("periodo").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    pending = F.sum("abiertas").over(running) - F.sum("con_primera_resolucion").over(running)
+    return monthly.withColumn("pendientes", pending.cast("long"))
+
+
+def procedure_offence_lags(linked: DataFrame, min_cases: int = 5) -> DataFrame:
+    """Median days to first ruling per procedure and offence pair, for pairs
+    with at least ``min_cases`` cases with a non-negative lag."""
+    lag = F.col("dias_hasta_primera_resolucion")
+    return (linked.filter(lag.isNotNull() & (lag >= 0) & F.col("tipo_tramite_estandar").isNotNull())
+            .groupBy("tipo_tramite_estandar", "delito_estandar")
+            .agg(F.count(F.lit(1)).cast("long").alias("casos"),
+                 F.median(lag).cast("double").alias("mediana_dias_primera"))
+            .filter(F.col("casos") >= min_cases)
+            .orderBy(F.desc("casos"), "tipo_tramite_estandar", "delito_estandar"))
+
+
+def ruling_category_mix(resolutions: DataFrame) -> DataFrame:
+    """Per court and ruling year, parts and share of each ruling category."""
+    counts = (resolutions.filter(F.col("anio_resolucion").isNotNull())
+              .groupBy("dependencia", "anio_resolucion", "categoria_resolucion")
+              .agg(F.count(F.lit(1)).cast("long").alias("partes")))
+    # one window per court and year, over its categories only
+    total = F.sum("partes").over(Window.partitionBy("dependencia", "anio_resolucion"))
+    return counts.withColumn("pct", _pct(F.col("partes"), total))

@@ -158,3 +158,26 @@ def test_link_audit(spark, frames):
     prof = {r.fuente_raw: r for r in jobs.ruling_source_profile(spark, base).collect()}
     for f, v in res.groupby("fuente_raw"):
         assert prof[f].lineas == v.row_id.nunique() and prof[f].partes == len(v)
+
+
+def test_backlog_and_lags(spark, frames):
+    base, _, linked = frames
+    rows = jobs.court_monthly_backlog(spark, base).collect()
+    by_court = {}
+    for r in sorted(rows, key=lambda r: (r.dependencia, r.periodo)):
+        by_court.setdefault(r.dependencia, []).append(r)
+    for dep, months in by_court.items():
+        sub = linked[linked.dependencia == dep]
+        for r in months:
+            end = r.periodo
+            opened = (sub.fecha_ingreso.dt.strftime("%Y-%m") <= end).sum()
+            res = sub[sub.fecha_primera_resolucion.notna()]
+            done = (np.maximum(res.fecha_ingreso, res.fecha_primera_resolucion).dt.strftime("%Y-%m") <= end).sum()
+            assert r.pendientes == opened - done
+    lags = {(r.tipo_tramite_estandar, r.delito_estandar): r for r in jobs.procedure_offence_lags(spark, base).collect()}
+    ok = linked[(linked.dias_hasta_primera_resolucion >= 0) & linked.tipo_tramite_estandar.notna()]
+    g = ok.groupby(["tipo_tramite_estandar", "delito_estandar"]).dias_hasta_primera_resolucion
+    want = {k: v for k, v in g.agg(["size", "median"]).iterrows() if v["size"] >= 5}
+    assert set(lags) == set(want)
+    for k, v in want.items():
+        assert lags[k].mediana_dias_primera == pytest.approx(v["median"])
