@@ -306,14 +306,16 @@ def court_monthly_backlog(linked: DataFrame) -> DataFrame:
     first ruling, so the pending count never goes below zero. The running
     totals are windows partitioned by court over its months only.
     """
-    opened = linked.select("dependencia", F.date_format("fecha_ingreso", "yyyy-MM").alias("periodo"),
-                           F.lit(1).alias("abiertas"), F.lit(0).alias("resueltas"))
     first = F.col("fecha_primera_resolucion")
-    resolved = (linked.filter(first.isNotNull())
-                .select("dependencia",
-                        F.date_format(F.greatest(F.col("fecha_ingreso"), first), "yyyy-MM").alias("periodo"),
-                        F.lit(0).alias("abiertas"), F.lit(1).alias("resueltas")))
-    monthly = (opened.unionByName(resolved).groupBy("dependencia", "periodo")
+    resolved_month = F.when(first.isNotNull(),
+                            F.date_format(F.greatest(F.col("fecha_ingreso"), first), "yyyy-MM"))
+    # both events of a case come from one pass over the linked rows
+    events = linked.select("dependencia", F.inline(F.array(
+        F.struct(F.date_format("fecha_ingreso", "yyyy-MM").alias("periodo"),
+                 F.lit(1).alias("abiertas"), F.lit(0).alias("resueltas")),
+        F.struct(resolved_month.alias("periodo"), F.lit(0).alias("abiertas"), F.lit(1).alias("resueltas")),
+    ))).filter(F.col("periodo").isNotNull())
+    monthly = (events.groupBy("dependencia", "periodo")
                .agg(F.sum("abiertas").cast("long").alias("abiertas"),
                     F.sum("resueltas").cast("long").alias("con_primera_resolucion")))
     running = Window.partitionBy("dependencia").orderBy("periodo").rowsBetween(
