@@ -15,7 +15,7 @@ from legajo.functions.text import unicode_trim
 
 # ISO date, optionally followed by a time of day (space or T separated).
 ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
-BARE_YEAR = r"^(\d{4})(?:\.0)?$"
+BARE_YEAR = r"^(\d+)(?:\.0)?$"
 
 
 def parse_iso_timestamp(c: Column, trimmed: bool = False) -> Column:
@@ -41,8 +41,8 @@ def parse_iso_timestamp(c: Column, trimmed: bool = False) -> Column:
 
 
 def bare_year(s: Column, years: tuple[int, int] = profile.BARE_YEAR_RANGE) -> Column:
-    """The year of a trimmed ``2018`` or ``2018.0`` cell inside ``years``, else null."""
-    year_txt = F.substring(s, 1, 4).try_cast("long")
+    """The year of a trimmed integer cell (``2018`` or ``2018.0``) inside ``years``, else null."""
+    year_txt = F.regexp_extract(s, BARE_YEAR, 1).try_cast("long")
     return F.when(s.rlike(BARE_YEAR) & year_txt.between(years[0], years[1]), year_txt)
 
 

@@ -5,9 +5,9 @@ WITH t AS (
     FROM ruling_rows
 ), y AS (
     SELECT row_id, s,
-           CASE WHEN regexp_full_match(s, '\d{4}(\.0)?')
-                     AND CAST(substr(s, 1, 4) AS INTEGER) BETWEEN 2000 AND 2100
-                THEN CAST(substr(s, 1, 4) AS BIGINT) END AS bare_year
+           CASE WHEN regexp_full_match(s, '\d+(\.0)?')
+                     AND TRY_CAST(regexp_extract(s, '^(\d+)', 1) AS BIGINT) BETWEEN 2000 AND 2100
+                THEN TRY_CAST(regexp_extract(s, '^(\d+)', 1) AS BIGINT) END AS bare_year
     FROM t
 ), d AS (
     SELECT row_id, bare_year,
