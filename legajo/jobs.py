@@ -501,3 +501,63 @@ def procedure_offence_lags(spark, base):
 
 def ruling_category_mix(spark, base):
     return reports.ruling_category_mix(builds.resolutions_frame(spark, base))
+
+
+# --- build stages exposed on their own -------------------------------------
+
+def match_status(spark, base):
+    """Catalog match state of every case with the inputs it is decided from."""
+    return builds.cases_frame(spark, base).select(
+        "row_id", "delito_estandar", "es_proceso_especial", "delito_informado",
+        "objetivo_ministerio", "codigo_delito_ministerio", "estado_match_ministerio")
+
+
+def elapsed_days(spark, base):
+    """Whole days from intake to the first and last ruling of every case."""
+    return _linked(spark, base).select(
+        "row_id", "fecha_ingreso", "fecha_primera_resolucion", "fecha_ultima_resolucion",
+        "dias_hasta_primera_resolucion", "dias_proceso")
+
+
+def category_flags(spark, base):
+    """The seven outcome flags of every canonical case id."""
+    return linkage.case_metrics(builds.resolutions_frame(spark, base)).select(
+        "ipp_canonico", *[flag for _, flag in profile.OUTCOME_CATEGORIES])
+
+
+def dictionary_scan(spark, base):
+    """The four lookup dictionaries with their cleaned keys, in one long table."""
+    t = _t(spark, base)
+    parts = [
+        t.offence_dictionary.select(F.lit("delitos").alias("diccionario"), "entry_no",
+                                    F.col("delito_fuente").alias("fuente"),
+                                    F.col("delito_estandar").alias("estandar"),
+                                    match_key(F.col("delito_fuente")).alias("clave")),
+        t.offence_bridge.select(F.lit("ministerio").alias("diccionario"), "entry_no",
+                                F.col("delito_estandar").alias("fuente"),
+                                F.col("objetivo_ministerio").alias("estandar"),
+                                match_key(F.col("delito_estandar")).alias("clave")),
+        t.procedure_dictionary.select(F.lit("tramites").alias("diccionario"), "entry_no",
+                                      F.col("tramite_fuente").alias("fuente"),
+                                      F.col("tramite_estandar").alias("estandar"),
+                                      clean_procedure(F.col("tramite_fuente")).alias("clave")),
+        t.ruling_dictionary.select(F.lit("resoluciones").alias("diccionario"), "entry_no",
+                                   F.col("token_normalizado").alias("fuente"),
+                                   F.col("resolucion_canonica").alias("estandar"),
+                                   token_key(F.col("token_normalizado")).alias("clave")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def dataset_reload(spark, base):
+    """The linked cases table as published, with dates typed; built if absent."""
+    from legajo.plans.refresh import _exists
+    from legajo.session import output_path
+    linked = _exists(spark, output_path(spark, base, "linked_cases"))
+    if linked is None:
+        cases = builds.publish_cases(spark, base)
+        linked = builds.publish_linkage(spark, base, cases, builds.publish_resolutions(spark, base))
+    return linked

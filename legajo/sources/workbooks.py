@@ -203,7 +203,10 @@ def build_manifest(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """SHA-256, byte size and one UTC timestamp for each matching file."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder))
-    stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    # one instant per query, rendered in UTC whatever the session time zone
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    stamp = F.date_format(F.to_utc_timestamp(F.current_timestamp(), session_tz),
+                          "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
     return files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
                         F.sha2(F.col("content"), 256).alias("sha256"),
                         F.col("length").alias("size_bytes"),
