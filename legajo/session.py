@@ -15,6 +15,11 @@ BROADCAST_MAX_ROWS = 200_000
 
 OUTPUT_CONF = "legajo.output.dir"
 
+# Layout version of tables that later runs update in place (stream state,
+# refreshed partitions, merged buckets). A change of their schema or state
+# gets a new version, so a run never resumes from an incompatible layout.
+LAYOUT_VERSION = 1
+
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "legajo") -> SparkSession:
@@ -61,7 +66,7 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, base: str, table: str) -> str:
     """Location of a written table derived from the inputs under ``base``."""
     tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/{tag}/{table}"
+    return f"{shared_dir(spark)}/{tag}/v{LAYOUT_VERSION}/{table}"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
