@@ -71,7 +71,7 @@ def indicator_series(long: DataFrame, slug: str = "causas_ingresadas") -> DataFr
     rows = long.filter(F.col("indicador_slug") == slug)
     if rows.isEmpty():
         known = sorted(r[0] for r in long.select("indicador_slug").distinct()
-                       .filter(F.col("indicador_slug").isNotNull()).collect())
+                       .filter(F.col("indicador_slug").isNotNull()).limit(500).collect())
         raise UnknownIndicator(f"unknown indicator {slug!r}; known: {', '.join(known)}")
     return (rows.select("row_id", "dependencia",
                         month_start_ts(F.col("anio"), F.col("mes")).alias("fecha_mes"), "valor")

@@ -207,7 +207,6 @@ INDICATOR_HEADER_ALIASES: tuple[tuple[str, str], ...] = (
     ("departamento", "departamento"),
     ("dependencia", "dependencia"),
     ("ano", "anio"),
-    ("anio", "anio"),
     ("mes", "mes"),
     ("dimension", "dimension"),
     ("indicador", "indicador"),

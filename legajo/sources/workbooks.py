@@ -165,9 +165,10 @@ def land_rows(cells: DataFrame, header_map: DataFrame, columns: list[str]) -> Da
     ``header_map`` has (source_file, col_pos, columna), for instance from
     ``conform_headers`` over the header rows of the same workbooks.
     """
-    # one header row per workbook column: bounded by files times header width
+    # the header map is one row per workbook column; adaptive execution
+    # broadcasts it once its measured size is known to be small
     named = cells.filter(F.col("sheet_row") >= 2).join(
-        F.broadcast(header_map.filter(F.col("columna").isNotNull())), ["source_file", "col_pos"])
+        header_map.filter(F.col("columna").isNotNull()), ["source_file", "col_pos"])
     return (named.groupBy("source_file", "sheet_row")
             .pivot("columna", columns).agg(F.first("value")))
 
