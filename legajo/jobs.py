@@ -11,17 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legajo import profile
 from legajo.functions.dates import month_label
 from legajo.functions.identifiers import with_case_id
-from legajo import profile
 from legajo.functions.text import (
     apply_rewrite_rules, clean_procedure, clean_text, fold_accents, match_key, slugify, token_key,
 )
 from legajo.operators import cases as C
-from legajo.operators import contracts, linkage, lookups, reconcile, reports, rulings
+from legajo.operators import contracts, linkage, lookups, quality, reconcile, reports, rulings
 from legajo.operators import indicators as ind
-from legajo.plans import builds
+from legajo.plans import builds, refresh
+from legajo.session import output_path
+from legajo.sources.csv_io import read_csv, write_csv
+from legajo.sources.headers import conform_headers
 from legajo.sources.tables import Tables
+from legajo.streaming import incremental
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -171,7 +175,6 @@ def cases_contract_report(spark, base):
 
 
 def header_conform(spark, base):
-    from legajo.sources.headers import conform_headers
     return conform_headers(_t(spark, base).sheet_headers)
 
 
@@ -374,8 +377,6 @@ def facet_filter(spark, base, years=(2024, 2025), offences=(), statuses=("match_
 
 def review_queue(spark, base):
     """Review queue, exported as headed UTF-8 CSV and returned as read back."""
-    from legajo.session import output_path
-    from legajo.sources.csv_io import read_csv, write_csv
     queue = reports.review_queue(builds.cases_frame(spark, base))
     path = output_path(spark, base, "review_queue_csv")
     write_csv(queue, path)
@@ -425,23 +426,19 @@ def unmatched_offence_review(spark, base):
 # --- profiles, gates and exports -------------------------------------------
 
 def run_profile(spark, base):
-    from legajo.operators.quality import run_profile as profile_stages
     intake = _t(spark, base).case_intake
-    return profile_stages(intake, C.drop_blank_rows(intake), builds.cases_frame(spark, base))
+    return quality.run_profile(intake, C.drop_blank_rows(intake), builds.cases_frame(spark, base))
 
 
 def register_quality_gates(spark, base):
-    from legajo.operators.quality import quality_gates
     cases = builds.cases_frame(spark, base)
     res = builds.resolutions_frame(spark, base)
     linked = builds.linked_frame(cases, res)
-    return quality_gates(cases, res, linked, builds.indicator_frames(spark, base)[0])
+    return quality.quality_gates(cases, res, linked, builds.indicator_frames(spark, base)[0])
 
 
 def cases_csv_export(spark, base):
     """Write the cases table as headed UTF-8 CSV and read it back typed."""
-    from legajo.session import output_path
-    from legajo.sources.csv_io import read_csv, write_csv
     cases = builds.cases_frame(spark, base)
     path = output_path(spark, base, "cases_csv")
     write_csv(cases, path)
@@ -454,9 +451,7 @@ def cases_csv_export(spark, base):
 
 def ruling_metrics_stream(spark, base):
     """Per-case ruling metrics kept current from the ruling lines as a stream."""
-    from legajo.session import output_path
-    from legajo.streaming.incremental import ruling_metrics_stream as run
-    out = run(spark, base, output_path(spark, base, "streams/ruling_metrics"))
+    out = incremental.ruling_metrics_stream(spark, base, output_path(spark, base, "streams/ruling_metrics"))
     return out.select("ipp_canonico", "n_resoluciones", "fecha_primera_resolucion",
                       "fecha_ultima_resolucion", "categorias_resolucion", "tiene_cierre_proceso",
                       "tiene_rebeldia")
@@ -464,26 +459,20 @@ def ruling_metrics_stream(spark, base):
 
 def intake_month_stream(spark, base):
     """Opened cases per court and month kept current from the intake stream."""
-    from legajo.session import output_path
-    from legajo.streaming.incremental import intake_month_stream as run
-    return run(spark, base, output_path(spark, base, "streams/intake_months"))
+    return incremental.intake_month_stream(spark, base, output_path(spark, base, "streams/intake_months"))
 
 
 # --- incremental refreshes --------------------------------------------------
 
 def current_file_refresh(spark, base):
     """Replace only the current workbook's slice of the partitioned resolutions table."""
-    from legajo.plans.refresh import refresh_current_source
-    from legajo.session import output_path
-    out = refresh_current_source(spark, base, output_path(spark, base, "resolutions_by_source"))
+    out = refresh.refresh_current_source(spark, base, output_path(spark, base, "resolutions_by_source"))
     return out.select("row_id", "parte_idx", "ipp_canonico", "categoria_resolucion", "fuente_raw")
 
 
 def linkage_refresh_merge(spark, base):
     """Merge changed per-case ruling metrics into the bucketed linked table."""
-    from legajo.plans.refresh import merge_linkage
-    from legajo.session import output_path
-    out = merge_linkage(spark, builds.cases_frame(spark, base), builds.resolutions_frame(spark, base),
+    out = refresh.merge_linkage(spark, builds.cases_frame(spark, base), builds.resolutions_frame(spark, base),
                         output_path(spark, base, "linked_cases_by_bucket"))
     return out.select("row_id", "ipp_canonico", "n_resoluciones", "dias_hasta_primera_resolucion",
                       "dias_proceso")
@@ -554,9 +543,7 @@ def dictionary_scan(spark, base):
 
 def dataset_reload(spark, base):
     """The linked cases table as published, with dates typed; built if absent."""
-    from legajo.plans.refresh import _exists
-    from legajo.session import output_path
-    linked = _exists(spark, output_path(spark, base, "linked_cases"))
+    linked = refresh.read_if_exists(spark, output_path(spark, base, "linked_cases"))
     if linked is None:
         cases = builds.publish_cases(spark, base)
         linked = builds.publish_linkage(spark, base, cases, builds.publish_resolutions(spark, base))
