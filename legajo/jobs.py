@@ -35,26 +35,32 @@ def _t(spark: SparkSession, base: str) -> Tables:
 # --- text -------------------------------------------------------------------
 
 def fold_accents_job(spark, base):
+    """Offence text of every intake line with accents folded, case kept."""
     return _t(spark, base).case_intake.select("row_id", fold_accents(F.col("delito")).alias("folded"))
 
 
 def clean_text_job(spark, base):
+    """Offence text of every intake line after the full free-text cleanup."""
     return _t(spark, base).case_intake.select("row_id", clean_text(F.col("delito")).alias("limpio"))
 
 
 def match_key_job(spark, base):
+    """Conservative join key of every intake offence; inner punctuation stays."""
     return _t(spark, base).case_intake.select("row_id", match_key(F.col("delito")).alias("clave"))
 
 
 def clean_procedure_job(spark, base):
+    """Procedure text of every intake line cleaned, brackets kept, slashes padded."""
     return _t(spark, base).case_intake.select("row_id", clean_procedure(F.col("tipo_tramite")).alias("limpio"))
 
 
 def token_key_job(spark, base):
+    """Lookup key of every ruling cell; all punctuation stays."""
     return _t(spark, base).ruling_rows.select("row_id", token_key(F.col("resolucion")).alias("clave"))
 
 
 def sentinel_to_null(spark, base):
+    """Cleaned offence and procedure with placeholder values turned into null."""
     return _t(spark, base).case_intake.select(
         "row_id", C.offence_text(F.col("delito")).alias("delito_limpio"),
         C.procedure_text(F.col("tipo_tramite")).alias("tramite_limpio"))
@@ -76,37 +82,44 @@ def _attempt_frame(spark, base) -> DataFrame:
 
 
 def attempt_extract(spark, base):
+    """Attempt flag and attempt-free offence text of every intake line."""
     return _attempt_frame(spark, base).select("row_id", "tentativa", "delito_sin_tentativa")
 
 
 def special_process_flag(spark, base):
+    """Whether an intake offence is really a special process (amparo, habeas corpus)."""
     return _attempt_frame(spark, base).select(
         "row_id", C.special_process(F.col("delito_sin_tentativa")).alias("es_proceso_especial"))
 
 
 def aggravation_flags(spark, base):
+    """General aggravation flag, five subtypes and aggravated-without-subtype per line."""
     df = _attempt_frame(spark, base)
     flags = C.aggravation_flags(F.col("delito_sin_tentativa"))
     return df.select("row_id", *[e.alias(n) for n, e in flags.items()])
 
 
 def multi_offence_flag(spark, base):
+    """Whether an intake offence seems to list several offences."""
     df = _attempt_frame(spark, base)
     s = F.col("delito_sin_tentativa")
     return df.select("row_id", C.multiple_offence(s, C.special_process(s)).alias("posible_delito_multiple"))
 
 
 def drop_blank_rows(spark, base):
+    """Intake lines with at least one of the five key fields present."""
     return C.drop_blank_rows(_t(spark, base).case_intake).select("row_id", "fecha_ingreso", "ipp", "delito")
 
 
 def intake_prepare(spark, base):
+    """Non-blank intake lines dated 2020 or later, trimmed, with raw audit copies."""
     return C.intake_prepare(_t(spark, base).case_intake).select(
         "row_id", "fecha_ingreso", "anio", "ipp", "tipo_tramite", "caratula_anonimizada",
         "responsable", "delito", "delito_raw", "tipo_tramite_raw")
 
 
 def month_key(spark, base):
+    """Calendar month of every kept intake line."""
     df = C.intake_prepare(_t(spark, base).case_intake)
     return df.select("row_id", F.trunc(F.col("fecha_ingreso").cast("date"), "month").alias("mes_inicio"),
                      month_label(F.col("fecha_ingreso")).alias("periodo"),
@@ -115,6 +128,7 @@ def month_key(spark, base):
 
 
 def offence_lookup(spark, base):
+    """Standard offence of every intake line through the local dictionary."""
     t = _t(spark, base)
     df = _attempt_frame(spark, base)
     return C.standardize_offence(df, t.offence_dictionary, "delito_sin_tentativa").select(
@@ -122,11 +136,13 @@ def offence_lookup(spark, base):
 
 
 def procedure_overrides(spark, base):
+    """Pattern rules on the cleaned procedure that overrule the dictionary."""
     return _t(spark, base).case_intake.select(
         "row_id", C.procedure_override(C.procedure_text(F.col("tipo_tramite"))).alias("override"))
 
 
 def procedure_standardize(spark, base):
+    """Standard procedure of every intake line: overrides, dictionary, cleaned text."""
     t = _t(spark, base)
     df = C.pass_through(t.case_intake.select("row_id", "tipo_tramite"),
                         {"tipo_tramite_limpio": C.procedure_text(F.col("tipo_tramite"))})
@@ -143,22 +159,27 @@ def _dictionary_keys(spark, base):
 
 
 def dictionary_dedup(spark, base):
+    """Surviving row per cleaned key of each lookup dictionary."""
     return lookups.dictionary_dedup(_dictionary_keys(spark, base))
 
 
 def cardinality_check(spark, base):
+    """Lookup keys shared by several rows after cleaning."""
     return lookups.cardinality_check(_dictionary_keys(spark, base))
 
 
 def catalog_scan(spark, base):
+    """Official catalog rows in force."""
     return lookups.catalog_scan(_t(spark, base).offence_catalog)
 
 
 def catalog_collapse(spark, base):
+    """Catalog in force collapsed to one row per cleaned description."""
     return lookups.catalog_collapse(lookups.catalog_scan(_t(spark, base).offence_catalog))
 
 
 def catalog_crosswalk(spark, base):
+    """Standard offence to catalog target, codes and match state."""
     t = _t(spark, base)
     return lookups.catalog_crosswalk(t.offence_bridge, t.offence_catalog)
 
@@ -171,27 +192,32 @@ def cases_build(spark, base):
 
 
 def cases_contract_report(spark, base):
+    """Violations of the cases contract per column and check."""
     return contracts.violation_report(builds.cases_frame(spark, base), contracts.cases_checks())
 
 
 def header_conform(spark, base):
+    """Standard column name of every landed workbook header."""
     return conform_headers(_t(spark, base).sheet_headers)
 
 
 # --- rulings ----------------------------------------------------------------
 
 def case_id_classify(spark, base):
+    """Identifier type of every typed intake case id."""
     df = with_case_id(_t(spark, base).case_intake.select("row_id", "ipp"), "ipp")
     return df.select("row_id", "tipo_ipp")
 
 
 def case_id_canonical(spark, base):
+    """Identifier type and canonical case key of every ruling line."""
     df = with_case_id(_t(spark, base).ruling_rows.select("row_id", "ipp", "ipp_normalizada"), "ipp",
                       prefer_col="ipp_normalizada")
     return df.select("row_id", "tipo_ipp", "ipp_canonico")
 
 
 def source_union(spark, base):
+    """Source workbook generation of every ruling line; unknown files fail the job."""
     rr = _t(spark, base).ruling_rows
     bad = rulings.unknown_sources(rr)
     if bad:
@@ -200,16 +226,19 @@ def source_union(spark, base):
 
 
 def split_explode(spark, base):
+    """One row per ruling named in a multi-valued ruling cell."""
     return rulings.split_explode(_t(spark, base).ruling_rows).select(
         "row_id", "parte_idx", "parte", "n_partes", "multi")
 
 
 def mixed_date_parse(spark, base):
+    """Ruling date, year and month from a year-or-date cell."""
     return rulings.with_ruling_dates(_t(spark, base).ruling_rows).select(
         "row_id", "fecha_resolucion", "anio_resolucion", "mes_resolucion")
 
 
 def resolution_lookup(spark, base):
+    """Canonical ruling, category and validation mark of every ruling part."""
     t = _t(spark, base)
     parts = rulings.split_explode(t.ruling_rows.select("row_id", "resolucion"))
     return rulings.resolution_lookup(parts, t.ruling_dictionary).select(
@@ -217,6 +246,7 @@ def resolution_lookup(spark, base):
 
 
 def resolution_review_flag(spark, base):
+    """Whether a ruling part needs human validation."""
     return builds.resolutions_frame(spark, base).select("row_id", "parte_idx", "requiere_validacion")
 
 
@@ -226,10 +256,12 @@ def resolutions_build(spark, base):
 
 
 def ruling_source_profile(spark, base):
+    """Lines, parts, multi-valued, unmatched and year-only parts per source generation."""
     return reports.ruling_source_profile(builds.resolutions_frame(spark, base))
 
 
 def ruling_token_inventory(spark, base):
+    """Frequency of every cleaned ruling token and whether the dictionary knows it."""
     t = _t(spark, base)
     parts = rulings.split_explode(rulings.source_union(t.ruling_rows))
     return rulings.token_inventory(parts, t.ruling_dictionary)
@@ -238,6 +270,7 @@ def ruling_token_inventory(spark, base):
 # --- linkage ----------------------------------------------------------------
 
 def case_metrics(spark, base):
+    """Per canonical case id: ruling count, dates, categories and outcome flags."""
     return linkage.case_metrics(builds.resolutions_frame(spark, base))
 
 
@@ -246,10 +279,12 @@ def _linked(spark, base) -> DataFrame:
 
 
 def case_resolution_join(spark, base):
+    """Per-case ruling metrics and day lags attached to every case."""
     return _linked(spark, base).select(*linkage.LINK_COLUMNS)
 
 
 def link_audit(spark, base):
+    """Overlap counts between case ids and ruling ids."""
     return linkage.link_audit(_linked(spark, base), builds.resolutions_frame(spark, base))
 
 
@@ -262,37 +297,45 @@ def linkage_build(spark, base):
 
 
 def repeated_case_ids(spark, base):
+    """Canonical case ids registered on more than one intake line."""
     return reports.repeated_case_ids(with_case_id(builds.cases_frame(spark, base), "ipp"))
 
 
 # --- indicators and reconciliation -----------------------------------------
 
 def slugify_job(spark, base):
+    """Stable identifier of every published indicator label."""
     return _t(spark, base).indicator_rows.select("row_id", slugify(F.col("indicador")).alias("indicador_slug"))
 
 
 def indicator_normalize(spark, base):
+    """Official indicator rows coerced and tidied, with slugs."""
     return builds.indicator_frames(spark, base)[0]
 
 
 def indicator_pivot(spark, base):
+    """Wide monthly official figures per court for the four reconciled indicators."""
     return builds.indicator_frames(spark, base)[1]
 
 
 def indicator_ratios(spark, base):
+    """Closing ratio, recomputed rate and opened minus closed per court month."""
     return ind.indicator_ratios(builds.indicator_frames(spark, base)[1])
 
 
 def indicator_series(spark, base, slug: str = "causas_ingresadas"):
+    """One official indicator per court as a dated monthly series."""
     return ind.indicator_series(builds.indicator_frames(spark, base)[0], slug)
 
 
 def contract_check(spark, base):
+    """Violations of the long indicator contract per column and check."""
     return contracts.violation_report(builds.indicator_frames(spark, base)[0],
                                       contracts.indicator_long_checks())
 
 
 def monthly_series(spark, base):
+    """Computed monthly counts per court of opened cases and dated rulings."""
     return reconcile.monthly_series(builds.cases_frame(spark, base), builds.resolutions_frame(spark, base))
 
 
@@ -302,18 +345,22 @@ def _aligned(spark, base):
 
 
 def series_align(spark, base):
+    """Official and computed monthly values on the court's official months."""
     return _aligned(spark, base).drop("anio")
 
 
 def intake_band_check(spark, base):
+    """Computed against official opened cases by month, year and window."""
     return reconcile.intake_band_check(_aligned(spark, base))
 
 
 def rate_consistency(spark, base):
+    """Published resolution rate against closed over opened, each month."""
     return reconcile.rate_consistency(builds.indicator_frames(spark, base)[1])
 
 
 def coverage_correlation(spark, base):
+    """Coverage and correlation of computed closed cases and ruling procedures."""
     return reconcile.coverage_correlation(_aligned(spark, base))
 
 
@@ -324,54 +371,66 @@ def reconciliation_build(spark, base):
 
 
 def reconciliation_summary(spark, base):
+    """One summary line per court and indicator of the validation report."""
     wide = builds.indicator_frames(spark, base)[1]
     return reconcile.reconciliation_summary(reconcile.reconciliation_report(wide, monthly_series(spark, base)))
 
 
 def register_full_run(spark, base):
+    """The four builds in order, one row per stage with its written row count."""
     return builds.full_run(spark, base)
 
 
 # --- reports ----------------------------------------------------------------
 
 def headline_kpis(spark, base):
+    """Total cases and shares attempted, aggravated and without defined equivalence."""
     return reports.headline_kpis(builds.cases_frame(spark, base))
 
 
 def monthly_trend(spark, base):
+    """Cases per calendar month."""
     return reports.monthly_trend(builds.cases_frame(spark, base))
 
 
 def flag_summary(spark, base):
+    """Count and share of each of the ten case flags."""
     return reports.flag_summary(builds.cases_frame(spark, base))
 
 
 def management_kpis(spark, base):
+    """Share of cases with rulings and closed; median days to first and last ruling."""
     return reports.management_kpis(_linked(spark, base))
 
 
 def duration_histogram(spark, base):
+    """Cases by days to first ruling in six fixed bins, largest bin marked."""
     return reports.duration_histogram(_linked(spark, base))
 
 
 def cohort_status(spark, base):
+    """Cases by intake year, with and without rulings."""
     return reports.cohort_status(_linked(spark, base))
 
 
 def pair_counts(spark, base):
+    """Counts of every procedure and offence pair, largest first."""
     return reports.pair_counts(builds.cases_frame(spark, base))
 
 
 def match_quality_kpis(spark, base):
+    """Catalog match quality and review queue size."""
     cases = builds.cases_frame(spark, base)
     return reports.match_quality_kpis(cases, reports.review_queue(cases))
 
 
 def facet_values(spark, base):
+    """Distinct years, offences and match statuses offered as filters."""
     return reports.facet_values(builds.cases_frame(spark, base))
 
 
 def facet_filter(spark, base, years=(2024, 2025), offences=(), statuses=("match_ambiguo", "sin_match")):
+    """Cases matching chosen years, offences and match statuses."""
     return reports.facet_filter(builds.cases_frame(spark, base), years, offences, statuses)
 
 
@@ -384,53 +443,65 @@ def review_queue(spark, base):
 
 
 def yearly_peak(spark, base):
+    """Cases per intake year with the peak year marked."""
     return reports.yearly_peak(builds.cases_frame(spark, base))
 
 
 def match_distribution(spark, base):
+    """Count and share of each catalog match status."""
     return reports.match_distribution(builds.cases_frame(spark, base))
 
 
 def outcome_shares(spark, base):
+    """Share of cases that ever had each outcome category, highest marked."""
     return reports.outcome_shares(_linked(spark, base))
 
 
 def duration_by_offence(spark, base, top_n: int = 10):
+    """Median process length per frequent offence, fastest and slowest marked."""
     return reports.duration_by_offence(_linked(spark, base), top_n)
 
 
 def top_offences(spark, base, top_n: int = 10):
+    """Most frequent standard offences and the leading two's joint share."""
     return reports.top_offences(builds.cases_frame(spark, base), top_n)
 
 
 def top_procedures(spark, base, top_n: int = 10):
+    """Most frequent standard procedures and the leader's share of all cases."""
     return reports.top_procedures(builds.cases_frame(spark, base), top_n)
 
 
 def top_offence_trend(spark, base, top_n: int = 5):
+    """Yearly counts of the most frequent offences of the whole period."""
     return reports.top_offence_trend(builds.cases_frame(spark, base), top_n)
 
 
 def top_pair_matrix(spark, base):
+    """Pair counts of top procedures by top offences."""
     return reports.top_pair_matrix(builds.cases_frame(spark, base))
 
 
 def court_scorecard(spark, base):
+    """Per court: volume, ruling coverage, speed and agreement with official figures."""
     return reports.court_scorecard(_linked(spark, base), intake_band_check(spark, base))
 
 
 def unmatched_offence_review(spark, base):
+    """Standard offences without a unique catalog code, by volume."""
     return reports.unmatched_offence_review(builds.cases_frame(spark, base))
 
 
 # --- profiles, gates and exports -------------------------------------------
 
 def run_profile(spark, base):
+    """Per-stage row and value counts of the case build."""
     intake = _t(spark, base).case_intake
     return quality.run_profile(intake, C.drop_blank_rows(intake), builds.cases_frame(spark, base))
 
 
 def register_quality_gates(spark, base):
+    """Dataset-level acceptance thresholds with value and verdict."""
     cases = builds.cases_frame(spark, base)
     res = builds.resolutions_frame(spark, base)
     linked = builds.linked_frame(cases, res)
@@ -481,14 +552,17 @@ def linkage_refresh_merge(spark, base):
 # --- further reports ---------------------------------------------------------
 
 def court_monthly_backlog(spark, base):
+    """Per court and month: opened, first-ruled and still pending cases."""
     return reports.court_monthly_backlog(_linked(spark, base))
 
 
 def procedure_offence_lags(spark, base):
+    """Median days to first ruling per procedure and offence pair."""
     return reports.procedure_offence_lags(_linked(spark, base))
 
 
 def ruling_category_mix(spark, base):
+    """Per court and ruling year, parts and share of each ruling category."""
     return reports.ruling_category_mix(builds.resolutions_frame(spark, base))
 
 
