@@ -80,14 +80,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
     """Spread CPU-heavy row-wise work over all cores.
 
     A table landed as a few large files scans in fewer tasks than there are
-    cores; then the rows are redistributed round-robin before the text work.
-    A table of many files already scans in parallel and is left as it is.
+    cores; then the rows are hash-partitioned on their unique ``key`` before
+    the text work, which keeps a retried task's input identical without the
+    sort a round-robin repartition needs. A table of many files already
+    scans in parallel and is left as it is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
+    if key in df.columns:
+        return df.repartition(target, key)
     return df.repartition(target)
