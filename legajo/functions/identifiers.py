@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from legajo import profile
+from legajo.functions.frames import pass_through
 from legajo.functions.text import unicode_trim
 
 # Canonical case number: 14-03-001393-20/00.
@@ -50,9 +51,9 @@ def with_case_id(df, ipp_col: str = "ipp", prefer_col: str | None = None):
     When ``prefer_col`` names a column holding the source's own normalised id,
     its trimmed, non-empty value wins for the key.
     """
-    out = df.withColumn("tipo_ipp", classify_case_id(F.col(ipp_col)))
+    out = pass_through(df, {"tipo_ipp": classify_case_id(F.col(ipp_col))})
     key = canonical_case_id(F.col(ipp_col), F.col("tipo_ipp"))
     if prefer_col is not None:
         preferred = F.nullif(unicode_trim(F.col(prefer_col)), F.lit(""))
         key = F.coalesce(preferred, key)
-    return out.withColumn("ipp_canonico", key)
+    return pass_through(out, {"ipp_canonico": key})

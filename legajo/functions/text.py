@@ -169,7 +169,11 @@ def apply_rewrite_rules(c: Column, rules: Sequence[tuple[str, str]]) -> Column:
     s = c
     for pattern, replacement in rules:
         s = F.regexp_replace(s, pattern, replacement.replace("\\", "\\\\").replace("$", "\\$"))
-    return null_if_empty(edge_strip(collapse_spaces(s)))
+    # When no rule matches the input, none can fire later either (each rule
+    # sees the unchanged text), so the chain runs only on values one matches.
+    any_rule = "|".join(f"(?:{pattern})" for pattern, _ in rules)
+    rewritten = F.when(c.rlike(any_rule), s).otherwise(c) if rules else c
+    return null_if_empty(edge_strip(collapse_spaces(rewritten)))
 
 
 def contains_regex(c: Column, pattern: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from legajo import profile
 from legajo.functions.dates import month_label
+from legajo.functions.frames import pass_through
 from legajo.functions.identifiers import with_case_id
 from legajo.functions.text import (
     apply_rewrite_rules, clean_procedure, clean_text, fold_accents, match_key, slugify, token_key,
@@ -68,7 +69,7 @@ def sentinel_to_null(spark, base):
 
 def rewrite_rules(spark, base):
     """Cleaned offence text of every intake line before and after the rules."""
-    cleaned = C.pass_through(_t(spark, base).case_intake.select("row_id", "delito"),
+    cleaned = pass_through(_t(spark, base).case_intake.select("row_id", "delito"),
                              {"delito_limpio": C.offence_text(F.col("delito"))})
     return cleaned.select("row_id", "delito_limpio",
                           apply_rewrite_rules(F.col("delito_limpio"), profile.OFFENCE_REWRITE_RULES)
@@ -77,7 +78,7 @@ def rewrite_rules(spark, base):
 
 def _attempt_frame(spark, base) -> DataFrame:
     intake = _t(spark, base).case_intake.select("row_id", "delito")
-    cleaned = C.pass_through(intake, {"t": C.offence_text(F.col("delito"))})
+    cleaned = pass_through(intake, {"t": C.offence_text(F.col("delito"))})
     return cleaned.withColumns(C.attempt_columns(F.col("t")))
 
 
@@ -144,7 +145,7 @@ def procedure_overrides(spark, base):
 def procedure_standardize(spark, base):
     """Standard procedure of every intake line: overrides, dictionary, cleaned text."""
     t = _t(spark, base)
-    df = C.pass_through(t.case_intake.select("row_id", "tipo_tramite"),
+    df = pass_through(t.case_intake.select("row_id", "tipo_tramite"),
                         {"tipo_tramite_limpio": C.procedure_text(F.col("tipo_tramite"))})
     return C.standardize_procedure(df, t.procedure_dictionary, "tipo_tramite_limpio").select(
         "row_id", "tipo_tramite_limpio", "tipo_tramite_estandar")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from legajo import profile
 from legajo.functions.dates import parse_iso_timestamp
+from legajo.functions.frames import pass_through
 from legajo.functions.text import (
     apply_rewrite_rules, clean_procedure, clean_text, contains_regex, fold_accents,
     match_key, null_if_in, strip_attempt, unicode_trim,
@@ -39,17 +40,6 @@ CASE_COLUMNS = (
 )
 
 
-def pass_through(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Compute expensive columns once, behind a generator barrier.
-
-    Filters on these columns cannot be pushed below the generator, so the
-    optimizer never copies the long rewrite chains into a pushed predicate.
-    """
-    others = [c for c in df.columns if c not in exprs]
-    packed = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
-    return df.select(*others, F.inline(packed))
-
-
 # --- register lines -------------------------------------------------------
 
 def drop_blank_rows(intake: DataFrame, fields: Sequence[str] = KEY_FIELDS) -> DataFrame:
