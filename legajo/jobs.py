@@ -22,7 +22,7 @@ from legajo.operators import cases as C
 from legajo.operators import contracts, linkage, lookups, quality, reconcile, reports, rulings
 from legajo.operators import indicators as ind
 from legajo.plans import builds, refresh
-from legajo.session import output_path
+from legajo.session import materialize, output_path
 from legajo.sources.csv_io import read_csv, write_csv
 from legajo.sources.headers import conform_headers
 from legajo.sources.tables import Tables
@@ -484,8 +484,16 @@ def top_pair_matrix(spark, base):
 
 
 def court_scorecard(spark, base):
-    """Per court: volume, ruling coverage, speed and agreement with official figures."""
-    return reports.court_scorecard(_linked(spark, base), intake_band_check(spark, base))
+    """Per court: volume, ruling coverage, speed and agreement with official figures.
+
+    Cases and rulings feed both the linkage and the computed series, so they
+    are derived once and read twice from a checkpoint.
+    """
+    cases = materialize(builds.cases_frame(spark, base))
+    res = materialize(builds.resolutions_frame(spark, base))
+    wide = builds.indicator_frames(spark, base)[1]
+    aligned = reconcile.series_align(wide, reconcile.monthly_series(cases, res))
+    return reports.court_scorecard(builds.linked_frame(cases, res), reconcile.intake_band_check(aligned))
 
 
 def unmatched_offence_review(spark, base):
@@ -502,10 +510,14 @@ def run_profile(spark, base):
 
 
 def register_quality_gates(spark, base):
-    """Dataset-level acceptance thresholds with value and verdict."""
-    cases = builds.cases_frame(spark, base)
-    res = builds.resolutions_frame(spark, base)
-    linked = builds.linked_frame(cases, res)
+    """Dataset-level acceptance thresholds with value and verdict.
+
+    The gates read the built tables several times, so the cases, rulings and
+    linked cases are derived once and read from a checkpoint.
+    """
+    cases = materialize(builds.cases_frame(spark, base))
+    res = materialize(builds.resolutions_frame(spark, base))
+    linked = materialize(builds.linked_frame(cases, res))
     return quality.quality_gates(cases, res, linked, builds.indicator_frames(spark, base)[0])
 
 

@@ -95,3 +95,17 @@ def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
     if key in df.columns:
         return df.repartition(target, key)
     return df.repartition(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used when a job reads the same derived table several times, so the
+    derivation runs once; the reliable checkpoint also cuts the lineage and
+    survives the loss of executors.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/_checkpoints")
+    return df.checkpoint(eager=True)
