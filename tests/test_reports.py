@@ -180,3 +180,23 @@ def test_backlog_and_lags(spark, frames):
     assert set(lags) == set(want)
     for k, v in want.items():
         assert lags[k].mediana_dias_primera == pytest.approx(v["median"])
+
+
+def test_court_scorecard(spark, frames):
+    base, _, linked = frames
+    band = {r.dependencia: r for r in jobs.intake_band_check(spark, base).collect() if r.granularidad == "agregado"}
+    got = {r.dependencia: r for r in jobs.court_scorecard(spark, base).collect()}
+    assert set(got) == set(linked.dependencia)
+    for dep, sub in linked.groupby("dependencia"):
+        r = got[dep]
+        assert r.casos == len(sub)
+        assert r.pct_con_resoluciones == pytest.approx(_pct(sub.tiene_resoluciones.sum(), len(sub)))
+        lags = sub.dias_hasta_primera_resolucion[sub.dias_hasta_primera_resolucion >= 0]
+        assert r.mediana_dias_primera == (int(np.median(lags)) if len(lags) else 0)
+        assert r.pct_sin_match == pytest.approx(
+            _pct((sub.estado_match_ministerio == "sin_equivalencia_definida").sum(), len(sub)))
+        if dep in band:
+            assert r.dentro_banda == band[dep].dentro_banda
+            assert (r.ratio_ingresadas is None) == (band[dep].ratio is None)
+        else:
+            assert r.ratio_ingresadas is None and r.dentro_banda is None
