@@ -43,6 +43,12 @@ def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
+def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
+    """Share of a part's runs of words that the passage holds; 1 for a part without words."""
+    run = min(RUN, len(part))
+    return float(np.isin(windows(part, run), windows(passage, run)).mean()) if run else 1.0
+
+
 class BlockMaxIndex:
     """BM25 weights of items, as shares of each item's own score, with maxima per block of items."""
 
@@ -51,7 +57,7 @@ class BlockMaxIndex:
         texts = [[h[a:b] for a, b in zip(f[:-1], f[1:], strict=True)] for h, f in parts]
         kept = [k for k in range(len(items)) if len(texts[0][k]) + len(texts[1][k])]
         self.item_id = items["item_id"].to_numpy(np.int64)[kept]
-        self.runs = [(np.unique(windows(texts[0][k], RUN)), np.unique(windows(texts[1][k], RUN))) for k in kept]
+        self.parts = [(texts[0][k], texts[1][k]) for k in kept]
         words = [np.concatenate([texts[0][k], texts[1][k]]) for k in kept]
         length = np.array([len(w) for w in words], float)
         self.longest = int(length.max()) if len(words) else 1
@@ -108,8 +114,7 @@ class BlockMaxIndex:
         pairs = np.unique(passage * len(self.terms) + spot[at[known[at]]])
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
         for p, k, score in self.retrieve(pairs // len(self.terms), pairs % len(self.terms), len(text)):
-            runs = windows(words[begin[p]:end[p]], RUN)
-            question, answer = (float(np.isin(r, runs).mean()) if len(r) else 1.0 for r in self.runs[k])
+            question, answer = (_overlap(part, words[begin[p]:end[p]]) for part in self.parts[k])
             if question >= QUESTION_SHARE and answer >= ANSWER_SHARE:
                 key = (int(text[p]), k)
                 found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (score, question, answer))
