@@ -196,13 +196,13 @@ def top_offences(cases: DataFrame, top_n: int = 10, highlight: int = 2) -> DataF
     """Top offences; the total is summed from the same per-offence counts, so
     the cases table is aggregated once."""
     counts = offence_counts(cases)
-    top = _top(counts, "delito_estandar", top_n)
+    top = _top(counts, "delito_estandar", max(top_n, highlight))
     total = counts.agg(F.sum("casos")).scalar()
-    # the leading rows sit among the top_n already ranked, a tiny window
+    # the leading rows are among those ranked, a tiny window
     lead = F.sum(F.when(F.col("rank") <= highlight, F.col("casos"))).over(Window.partitionBy())
     return top.select("rank", "delito_estandar", "casos",
                       (F.col("rank") <= highlight).alias("destacado"),
-                      _pct(F.coalesce(lead, F.lit(0)), total).alias("pct_top2"))
+                      _pct(F.coalesce(lead, F.lit(0)), total).alias("pct_top2")).filter(F.col("rank") <= top_n)
 
 
 def top_procedures(cases: DataFrame, top_n: int = 10) -> DataFrame:

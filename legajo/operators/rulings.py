@@ -43,18 +43,21 @@ def source_tag(path: Column, sources: Sequence[tuple[str, str]] = profile.RULING
     return F.try_element_at(mapping, file_name(path))
 
 
+UNKNOWN_WORKBOOK = "unknown ruling workbook"
+
+
 def source_union(rulings: DataFrame,
                  sources: Sequence[tuple[str, str]] = profile.RULING_SOURCES) -> DataFrame:
     """Tag every line with ``fuente_raw``; an unknown file name fails the job.
 
-    The failure is raised inside the tasks (``raise_error``), so the check
-    costs no separate pass over the lines.
+    The check is a filter, so it also runs where nobody reads ``fuente_raw``,
+    and it costs no separate pass over the lines.
     """
     tag = source_tag(F.col("source_file"), sources)
-    checked = F.when(tag.isNotNull(), tag).otherwise(
-        F.raise_error(F.concat(F.lit("unknown ruling workbook: "),
-                               F.coalesce(F.col("source_file"), F.lit("<null>")))))
-    return rulings.withColumn("fuente_raw", checked)
+    known = F.when(tag.isNotNull(), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit(UNKNOWN_WORKBOOK), F.lit(": "),
+                               F.coalesce(F.col("source_file"), F.lit("<null>")))).cast("boolean"))
+    return rulings.filter(known).withColumn("fuente_raw", tag)
 
 
 def unknown_sources(rulings: DataFrame,
@@ -62,7 +65,7 @@ def unknown_sources(rulings: DataFrame,
     """Distinct file names with no known generation (a small list)."""
     bad = (rulings.select(F.col("source_file"))
            .filter(source_tag(F.col("source_file"), sources).isNull())
-           .distinct().limit(20).collect())
+           .distinct().collect())
     return [r[0] for r in bad]
 
 

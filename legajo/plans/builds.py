@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from legajo.operators.contracts import Check, ContractViolation
 from legajo.operators.indicators import normalize_indicators, pivot_indicators
 from legajo.operators.linkage import attach_metrics, case_metrics, link_audit
 from legajo.operators.reconcile import REPORT_COLUMNS, monthly_series, reconciliation_report
-from legajo.operators.rulings import build_resolutions
+from legajo.operators.rulings import UNKNOWN_WORKBOOK, build_resolutions
 from legajo.session import output_path, spread
 from legajo.sources.tables import Tables
 
@@ -121,7 +122,7 @@ def full_run(spark: SparkSession, base: str) -> DataFrame:
     """Run the four builds in order, each reading what the previous wrote.
 
     Returns one row per stage that ran: (orden, stage, filas, ok). A stage
-    whose contract fails gets ``ok`` false and null ``filas``, and later
+    whose contract fails, or that meets an unknown workbook, gets ``ok`` false and null ``filas``, and later
     stages do not run.
     """
     rows: list[tuple[int, str, int | None, bool]] = []
@@ -133,6 +134,11 @@ def full_run(spark: SparkSession, base: str) -> DataFrame:
         except ContractViolation:
             rows.append((i, name, None, False))
             return False
+        except PySparkException as e:
+            if UNKNOWN_WORKBOOK not in str(e):
+                raise
+            rows.append((i, name, None, False))
+            return False
         written[name] = df
         rows.append((i, name, df.count(), True))
         return True

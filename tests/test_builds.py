@@ -8,7 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-import model
+import expected as model
 from legajo import jobs, profile
 
 

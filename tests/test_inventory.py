@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-import model
+import expected as model
 from legajo import jobs, profile
 
 

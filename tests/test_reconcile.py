@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import model
+import expected as model
 from helpers import rows_of
 from legajo import jobs, profile
 

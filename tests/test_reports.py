@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-import model
+import expected as model
 from legajo import jobs, profile
 from legajo.operators.cases import FLAG_COLUMNS
 

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import model
-from legajo import jobs
+import expected as model
+from legajo import jobs, profile
 from legajo.functions import text
 
 
@@ -144,3 +144,11 @@ def test_fold_idempotent(spark, small):
     df = jobs.fold_accents_job(spark, small)
     again = df.select(text.fold_accents(F.col("folded")).alias("f2"), "folded")
     assert again.filter(~F.col("f2").eqNullSafe(F.col("folded"))).count() == 0
+
+
+@pytest.mark.parametrize("value,expected", [
+    ("hurto en tva.", "hurto tentativa"), ("robo en grado de tentativa", "robo tentativa"), ("amenazas", "amenazas"), (None, None),
+])
+def test_rewrite_examples(spark, value, expected):
+    rewritten = text.apply_rewrite_rules(F.col("s"), profile.OFFENCE_REWRITE_RULES)
+    assert spark.createDataFrame([(value,)], "s string").select(rewritten).first()[0] == expected
