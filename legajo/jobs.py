@@ -626,12 +626,3 @@ def dictionary_scan(spark, base):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def dataset_reload(spark, base):
-    """The linked cases table as published, with dates typed; built if absent."""
-    linked = refresh.read_if_exists(spark, output_path(spark, base, "linked_cases"))
-    if linked is None:
-        cases = builds.publish_cases(spark, base)
-        linked = builds.publish_linkage(spark, base, cases, builds.publish_resolutions(spark, base))
-    return linked
