@@ -36,11 +36,12 @@ def _learnable(spark: SparkSession, base: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of every document, counted once per distinct content."""
-    docs = table(spark, base, "documents").select("doc_id", "text")
+    # sizes are taken before the counts are joined, so that no text travels with them
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = table(spark, base, "documents").select("doc_id", "text", size.alias("n_bytes"))
     cache = spark.conf.get(CACHE_CONF, None) or f"{shared_dir(spark)}/work/token-counts-{uuid.uuid4().hex}"
     counted = tokens.count_tokens(docs, _model("byte_bpe_50k.json"), cache)
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
