@@ -82,9 +82,15 @@ def fit(labelled: DataFrame, label: str = "lang", per_language: int = ROWS_PER_L
     """Learns from columns ``text`` and ``label``, from a bounded sample of each language."""
     rows = sample_texts(labelled, label, per_language)
     rng = np.random.default_rng(8)
-    counts = np.concatenate([np.zeros((0, FEATURES)), *_counts(pa.array(rows.text, pa.string()))])
-    weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
-    x = _unit(np.log1p(counts) * weight)
+    # one matrix, changed in place: with many languages it is most of the driver's memory
+    x, done = np.zeros((len(rows), FEATURES), np.float32), 0
+    for counts in _counts(pa.array(rows.text, pa.string())):
+        x[done:done + len(counts)] = counts
+        done += len(counts)
+    weight = np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))) + 1
+    np.log1p(x, out=x)
+    x *= weight.astype(np.float32)
+    x /= np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-12)[:, None]
     languages = tuple(sorted(set(rows.label)))
     parts = [_clusters(x[(rows.label == name).to_numpy()], CLUSTERS, rng) for name in languages]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
