@@ -30,6 +30,8 @@ RUN = 3
 #: items in one index; more items make more indexes, one pass over the texts each
 ITEMS_AT_ONCE = 20_000
 SLICE_ROWS = 1000
+#: sums of block maxima held at a time
+SUMS_AT_ONCE = 1 << 21
 
 SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -83,19 +85,28 @@ class BlockMaxIndex:
         ``passage`` and ``term`` are the distinct pairs of a passage and an
         index term in it, sorted by passage.
         """
-        size = self.block_first[term + 1] - self.block_first[term]
-        at = _ranges(self.block_first[term], size)
-        slot = np.repeat(passage, size) * self.blocks + self.block[at]
-        slots, where = np.unique(slot, return_inverse=True)
-        open_ = slots[np.bincount(where, self.maximum[at], len(slots)) >= THRESHOLD]
         starts = np.searchsorted(passage, np.arange(passages + 1))
-        for p, group in pd.Series(open_ % self.blocks).groupby(open_ // self.blocks):
-            own = term[starts[p]:starts[p + 1]]
-            at = _ranges(self.first[own], self.first[own + 1] - self.first[own])
-            at = at[np.isin(self.item[at] // BLOCK_ITEMS, group.to_numpy())]
-            score = np.bincount(self.item[at], self.weight[at])
-            for k in np.flatnonzero(score >= THRESHOLD):
-                yield p, int(k), float(score[k])
+        # passages at a time whose sums over all blocks fit in one array
+        step = max(1, SUMS_AT_ONCE // max(1, self.blocks))
+        for low in range(0, passages, step):
+            held = slice(starts[low], starts[min(low + step, passages)])
+            own = term[held]
+            size = self.block_first[own + 1] - self.block_first[own]
+            at = _ranges(self.block_first[own], size)
+            slot = np.repeat((passage[held] - low) * self.blocks, size) + self.block[at]
+            open_ = np.flatnonzero(np.bincount(slot, self.maximum[at]) >= THRESHOLD)
+            asking = open_ // self.blocks + low
+            edges = np.flatnonzero(np.diff(asking, prepend=-1, append=-1))
+            for i, j in zip(edges[:-1], edges[1:], strict=True):
+                p = int(asking[i])
+                own = term[starts[p]:starts[p + 1]]
+                at = _ranges(self.first[own], self.first[own + 1] - self.first[own])
+                wanted = np.zeros(self.blocks, bool)
+                wanted[open_[i:j] % self.blocks] = True
+                at = at[wanted[self.item[at] // BLOCK_ITEMS]]
+                score = np.bincount(self.item[at], self.weight[at])
+                for k in np.flatnonzero(score >= THRESHOLD):
+                    yield p, int(k), float(score[k])
 
     def leaks(self, column: pa.Array) -> dict[tuple[int, int], tuple[float, float, float]]:
         """Best (score, question share, answer share) of every leaked pair of a text and an item."""
