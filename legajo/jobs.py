@@ -279,14 +279,19 @@ def _linked(spark, base) -> DataFrame:
     return builds.linked_frame(builds.cases_frame(spark, base), builds.resolutions_frame(spark, base))
 
 
+def _linked_dates(spark, base) -> DataFrame:
+    """Linked cases without the offence and procedure columns."""
+    return builds.linked_frame(builds.case_dates_frame(spark, base), builds.resolutions_frame(spark, base))
+
+
 def case_resolution_join(spark, base):
     """Per-case ruling metrics and day lags attached to every case."""
-    return _linked(spark, base).select(*linkage.LINK_COLUMNS)
+    return _linked_dates(spark, base).select(*linkage.LINK_COLUMNS)
 
 
 def link_audit(spark, base):
     """Overlap counts between case ids and ruling ids."""
-    return linkage.link_audit(_linked(spark, base), builds.resolutions_frame(spark, base))
+    return linkage.link_audit(with_case_id(builds.case_dates_frame(spark, base), "ipp"), builds.resolutions_frame(spark, base))
 
 
 def linkage_build(spark, base):
@@ -337,7 +342,7 @@ def contract_check(spark, base):
 
 def monthly_series(spark, base):
     """Computed monthly counts per court of opened cases and dated rulings."""
-    return reconcile.monthly_series(builds.cases_frame(spark, base), builds.resolutions_frame(spark, base))
+    return reconcile.monthly_series(builds.case_dates_frame(spark, base), builds.resolutions_frame(spark, base))
 
 
 def _aligned(spark, base):
@@ -367,7 +372,7 @@ def coverage_correlation(spark, base):
 
 def reconciliation_build(spark, base):
     """Validated reconciliation report, written and read back."""
-    return builds.publish_reconciliation(spark, base, builds.cases_frame(spark, base),
+    return builds.publish_reconciliation(spark, base, builds.case_dates_frame(spark, base),
                                          builds.resolutions_frame(spark, base))
 
 
@@ -391,7 +396,7 @@ def headline_kpis(spark, base):
 
 def monthly_trend(spark, base):
     """Cases per calendar month."""
-    return reports.monthly_trend(builds.cases_frame(spark, base))
+    return reports.monthly_trend(builds.case_dates_frame(spark, base))
 
 
 def flag_summary(spark, base):
@@ -401,17 +406,17 @@ def flag_summary(spark, base):
 
 def management_kpis(spark, base):
     """Share of cases with rulings and closed; median days to first and last ruling."""
-    return reports.management_kpis(_linked(spark, base))
+    return reports.management_kpis(_linked_dates(spark, base))
 
 
 def duration_histogram(spark, base):
     """Cases by days to first ruling in six fixed bins, largest bin marked."""
-    return reports.duration_histogram(_linked(spark, base))
+    return reports.duration_histogram(_linked_dates(spark, base))
 
 
 def cohort_status(spark, base):
     """Cases by intake year, with and without rulings."""
-    return reports.cohort_status(_linked(spark, base))
+    return reports.cohort_status(_linked_dates(spark, base))
 
 
 def pair_counts(spark, base):
@@ -445,7 +450,7 @@ def review_queue(spark, base):
 
 def yearly_peak(spark, base):
     """Cases per intake year with the peak year marked."""
-    return reports.yearly_peak(builds.cases_frame(spark, base))
+    return reports.yearly_peak(builds.case_dates_frame(spark, base))
 
 
 def match_distribution(spark, base):
@@ -455,7 +460,7 @@ def match_distribution(spark, base):
 
 def outcome_shares(spark, base):
     """Share of cases that ever had each outcome category, highest marked."""
-    return reports.outcome_shares(_linked(spark, base))
+    return reports.outcome_shares(_linked_dates(spark, base))
 
 
 def duration_by_offence(spark, base, top_n: int = 10):
@@ -489,7 +494,7 @@ def court_scorecard(spark, base):
     Cases and rulings feed both the linkage and the computed series, so they
     are derived once and read twice from a checkpoint.
     """
-    cases = materialize(builds.cases_frame(spark, base))
+    cases = materialize(builds.case_dates_frame(spark, base))
     res = materialize(builds.resolutions_frame(spark, base))
     wide = builds.indicator_frames(spark, base)[1]
     aligned = reconcile.series_align(wide, reconcile.monthly_series(cases, res))
@@ -566,7 +571,7 @@ def linkage_refresh_merge(spark, base):
 
 def court_monthly_backlog(spark, base):
     """Per court and month: opened, first-ruled and still pending cases."""
-    return reports.court_monthly_backlog(_linked(spark, base))
+    return reports.court_monthly_backlog(_linked_dates(spark, base))
 
 
 def procedure_offence_lags(spark, base):
@@ -590,7 +595,7 @@ def match_status(spark, base):
 
 def elapsed_days(spark, base):
     """Whole days from intake to the first and last ruling of every case."""
-    return _linked(spark, base).select(
+    return _linked_dates(spark, base).select(
         "row_id", "fecha_ingreso", "fecha_primera_resolucion", "fecha_ultima_resolucion",
         "dias_hasta_primera_resolucion", "dias_proceso")
 

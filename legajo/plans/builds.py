@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legajo.operators import contracts
-from legajo.operators.cases import CASE_COLUMNS, build_cases
+from legajo.operators.cases import CASE_COLUMNS, build_cases, intake_prepare
 from legajo.operators.contracts import Check, ContractViolation
 from legajo.operators.indicators import normalize_indicators, pivot_indicators
 from legajo.operators.linkage import attach_metrics, case_metrics, link_audit
@@ -56,6 +56,15 @@ def cases_frame(spark: SparkSession, base: str) -> DataFrame:
                        t.procedure_dictionary)
 
 
+def case_dates_frame(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of ``cases_frame`` with court, date and id only.
+
+    Reports that need no offence or procedure start here, so the text of the
+    register lines is not cleaned for them.
+    """
+    return intake_prepare(Tables(spark, base).case_intake).select("row_id", "dependencia", "fecha_ingreso", "anio", "ipp")
+
+
 def resolutions_frame(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return build_resolutions(spread(t.ruling_rows), t.ruling_dictionary)
