@@ -494,7 +494,8 @@ def court_scorecard(spark, base):
     Cases and rulings feed both the linkage and the computed series, so they
     are derived once and read twice from a checkpoint.
     """
-    cases = materialize(builds.case_dates_frame(spark, base))
+    cases = materialize(builds.cases_frame(spark, base).select(
+        "row_id", "dependencia", "fecha_ingreso", "ipp", "estado_match_ministerio"))
     res = materialize(builds.resolutions_frame(spark, base))
     wide = builds.indicator_frames(spark, base)[1]
     aligned = reconcile.series_align(wide, reconcile.monthly_series(cases, res))
