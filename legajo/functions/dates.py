@@ -46,19 +46,6 @@ def bare_year(s: Column, years: tuple[int, int] = profile.BARE_YEAR_RANGE) -> Co
     return F.when(s.rlike(BARE_YEAR) & year_txt.between(years[0], years[1]), year_txt)
 
 
-def parse_year_or_date(c: Column, years: tuple[int, int] = profile.BARE_YEAR_RANGE,
-                       trimmed: bool = False) -> tuple[Column, Column, Column]:
-    """Split a year-or-date cell into (timestamp, year, month).
-
-    A bare year inside ``years`` gives the year only; anything else is
-    parsed as an ISO date or date-time.
-    """
-    s = c if trimmed else unicode_trim(c)
-    year_only = bare_year(s, years)
-    ts = F.when(year_only.isNull(), parse_iso_timestamp(s, trimmed=True))
-    return ts, F.coalesce(year_only, F.year(ts).cast("long")), F.month(ts).cast("long")
-
-
 def month_label(ts: Column) -> Column:
     """``yyyy-MM`` label of a timestamp or date."""
     return F.date_format(ts, "yyyy-MM")

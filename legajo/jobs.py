@@ -563,7 +563,7 @@ def current_file_refresh(spark, base):
 def linkage_refresh_merge(spark, base):
     """Merge changed per-case ruling metrics into the bucketed linked table."""
     out = refresh.merge_linkage(spark, builds.cases_frame(spark, base), builds.resolutions_frame(spark, base),
-                        output_path(spark, base, "linked_cases_by_bucket"))
+                        output_path(spark, base, "linked_cases_by_bucket"), rows=builds.case_count(spark, base))
     return out.select("row_id", "ipp_canonico", "n_resoluciones", "dias_hasta_primera_resolucion",
                       "dias_proceso")
 

@@ -1,7 +1,7 @@
 """Intake register to the cases table.
 
-The whole build is narrow: row-wise cleaning plus broadcast lookups against
-small dictionaries, so the intake table is never shuffled.
+The build is row-wise cleaning plus lookups in dictionaries. Spark broadcasts
+a dictionary where its measured size allows.
 """
 
 from __future__ import annotations
@@ -15,11 +15,9 @@ from legajo import profile
 from legajo.functions.dates import parse_iso_timestamp
 from legajo.functions.frames import pass_through
 from legajo.functions.text import (
-    apply_rewrite_rules, clean_procedure, clean_text, contains_regex, fold_accents,
-    match_key, null_if_in, strip_attempt, unicode_trim,
+    apply_rewrite_rules, clean_procedure, clean_text, contains_regex, match_key, null_if_in, strip_attempt, unicode_trim,
 )
 from legajo.operators.lookups import catalog_crosswalk, offence_lookup_table, procedure_lookup_table
-from legajo.session import broadcast_if_small
 
 KEY_FIELDS = ("fecha_ingreso", "ipp", "tipo_tramite", "caratula_anonimizada", "delito")
 TRIMMED_FIELDS = ("ipp", "tipo_tramite", "caratula_anonimizada", "responsable", "delito")
@@ -117,7 +115,7 @@ def procedure_override(cleaned: Column) -> Column:
 def standardize_offence(df: DataFrame, offence_dictionary: DataFrame, attempt_free: str) -> DataFrame:
     """Look up ``match_key(attempt_free)`` in the offence dictionary; fall back
     to the key, then to ``delito_no_informado``."""
-    lookup = broadcast_if_small(offence_lookup_table(offence_dictionary), bound_by=offence_dictionary)
+    lookup = offence_lookup_table(offence_dictionary)
     keyed = df.withColumn("_offence_key", match_key(F.col(attempt_free)))
     joined = keyed.join(lookup, keyed["_offence_key"] == lookup["dict_key"], "left")
     std = F.coalesce(F.col("dict_estandar"), F.col("_offence_key"), F.lit("delito_no_informado"))
@@ -130,7 +128,7 @@ def standardize_offence(df: DataFrame, offence_dictionary: DataFrame, attempt_fr
 
 def standardize_procedure(df: DataFrame, procedure_dictionary: DataFrame, cleaned: str) -> DataFrame:
     """Override rules first, then the dictionary, then the cleaned text."""
-    lookup = broadcast_if_small(procedure_lookup_table(procedure_dictionary), bound_by=procedure_dictionary)
+    lookup = procedure_lookup_table(procedure_dictionary)
     joined = df.join(lookup, df[cleaned] == lookup["dict_key"], "left")
     std = F.coalesce(procedure_override(F.col(cleaned)), F.col("dict_tramite"), F.col(cleaned))
     return joined.withColumn("tipo_tramite_estandar", std).drop("dict_key", "dict_tramite")
@@ -152,8 +150,7 @@ def build_cases(intake: DataFrame, offence_dictionary: DataFrame, offence_bridge
     flagged = std.withColumns(aggravation_flags(offence)).withColumn(
         "posible_delito_multiple", multiple_offence(offence, F.col("es_proceso_especial")))
 
-    crosswalk = broadcast_if_small(catalog_crosswalk(offence_bridge, offence_catalog)
-                                   .withColumnRenamed("delito_estandar", "_cw_key"), bound_by=offence_bridge)
+    crosswalk = catalog_crosswalk(offence_bridge, offence_catalog).withColumnRenamed("delito_estandar", "_cw_key")
     matched = flagged.join(crosswalk, flagged["delito_estandar"] == crosswalk["_cw_key"], "left")
     state = (F.when(F.col("es_proceso_especial"), F.lit("proceso_especial"))
              .when(F.col("delito_informado") == "no", F.lit("sin_delito_informado"))
@@ -161,7 +158,3 @@ def build_cases(intake: DataFrame, offence_dictionary: DataFrame, offence_bridge
     matched = matched.withColumn("estado_match_ministerio", state)
     procedures = standardize_procedure(matched, procedure_dictionary, "tipo_tramite_limpio")
     return procedures.select(*CASE_COLUMNS)
-
-
-def fold_offence(intake: DataFrame) -> DataFrame:
-    return intake.select("row_id", fold_accents(F.col("delito")).alias("folded"))

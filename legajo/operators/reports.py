@@ -24,10 +24,6 @@ def _pct(part: Column, total: Column) -> Column:
     return F.coalesce(F.try_divide(part.cast("double") * 100.0, total.cast("double")), F.lit(0.0))
 
 
-def _total(df: DataFrame) -> Column:
-    return df.agg(F.count(F.lit(1))).scalar()
-
-
 def headline_kpis(cases: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return cases.agg(

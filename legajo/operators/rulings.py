@@ -18,7 +18,6 @@ from legajo.functions.dates import bare_year, parse_iso_timestamp
 from legajo.functions.identifiers import with_case_id
 from legajo.functions.text import token_key, unicode_trim
 from legajo.operators.lookups import ruling_lookup_table
-from legajo.session import broadcast_if_small
 
 RESOLUTION_COLUMNS = (
     "row_id", "parte_idx", "dependencia", "ipp_original", "ipp_canonico", "tipo_ipp",
@@ -109,7 +108,7 @@ def with_ruling_dates(df: DataFrame, cell: str = "anio_celda") -> DataFrame:
 
 def resolution_lookup(parts: DataFrame, ruling_dictionary: DataFrame) -> DataFrame:
     """Canonical ruling, category (``sin_match`` on a miss) and validation mark."""
-    lookup = broadcast_if_small(ruling_lookup_table(ruling_dictionary), bound_by=ruling_dictionary)
+    lookup = ruling_lookup_table(ruling_dictionary)
     keyed = parts.withColumn("_token", token_key(F.col("parte")))
     joined = keyed.join(lookup, keyed["_token"] == lookup["dict_key"], "left")
     return (joined
@@ -165,7 +164,6 @@ def token_inventory(parts: DataFrame, ruling_dictionary: DataFrame, examples: in
               .agg(F.array_sort(F.collect_list("parte")).alias("ejemplos_raw")))
     known = (ruling_dictionary.select(token_key(F.col("token_normalizado")).alias("dict_key"))
              .filter(F.col("dict_key").isNotNull()).distinct())
-    known = broadcast_if_small(known, bound_by=ruling_dictionary)
     joined = (agg.join(sample, "token_normalizado", "left")
               .join(known, F.col("token_normalizado") == known["dict_key"], "left"))
     return joined.select(

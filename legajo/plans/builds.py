@@ -1,14 +1,12 @@
 """Build jobs that validate and write the register tables.
 
-A build writes to a staging folder, checks the contract on what was
-written, and only then replaces the published table, so a failed contract
-never touches earlier output and a rerun after a stop gives the same table.
+Every table is checked while it is written and replaces the earlier one only
+if its contract holds, so a failed or stopped build leaves earlier output alone.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,38 +14,18 @@ from pyspark.sql import functions as F
 
 from legajo.operators import contracts
 from legajo.operators.cases import CASE_COLUMNS, build_cases, intake_prepare
-from legajo.operators.contracts import Check, ContractViolation
+from legajo.operators.contracts import ContractViolation
 from legajo.operators.indicators import normalize_indicators, pivot_indicators
 from legajo.operators.linkage import attach_metrics, case_metrics, link_audit
 from legajo.operators.reconcile import REPORT_COLUMNS, monthly_series, reconciliation_report
 from legajo.operators.rulings import UNKNOWN_WORKBOOK, build_resolutions
+from legajo.plans.published import publish
 from legajo.session import output_path, spread
 from legajo.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
-def publish(df: DataFrame, path: str, checks: Sequence[Check], table: str,
-            partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` to staging, enforce the contract, then replace ``path``.
-
-    Returns the published table read back, which also cuts the lineage.
-    """
-    spark = df.sparkSession
-    staging = f"{path}._staging"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.parquet(staging)
-    contracts.enforce(staged, checks, table)
-    out = staged.write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
-    return spark.read.parquet(path)
-
-
 # --- lazy frames (no writes) ---------------------------------------------
 
 def cases_frame(spark: SparkSession, base: str) -> DataFrame:
@@ -81,9 +59,16 @@ def indicator_frames(spark: SparkSession, base: str) -> tuple[DataFrame, DataFra
 
 # --- published builds ----------------------------------------------------
 
+def case_count(spark: SparkSession, base: str) -> int:
+    """Intake lines that become cases. Enrichments are left joins, which never
+    drop a line, so a build with this many rows was kept by each of them."""
+    return intake_prepare(Tables(spark, base).case_intake).count()
+
+
 def publish_cases(spark: SparkSession, base: str) -> DataFrame:
     df = cases_frame(spark, base).select(*CASE_COLUMNS)
-    return publish(df, output_path(spark, base, "cases"), contracts.cases_checks(), "cases")
+    return publish(df, output_path(spark, base, "cases"), contracts.cases_checks(), "cases",
+                   rows=case_count(spark, base))
 
 
 def publish_resolutions(spark: SparkSession, base: str) -> DataFrame:
@@ -93,35 +78,35 @@ def publish_resolutions(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_linkage(spark: SparkSession, base: str, cases: DataFrame,
                     resolutions: DataFrame) -> DataFrame:
-    """Link written cases and resolutions, check the row count is kept, the
-    linkage contract, write the linked table and the id-overlap audit."""
-    linked = linked_frame(cases, resolutions)
-    path = output_path(spark, base, "linked_cases")
-    published = publish(linked, path, contracts.linkage_checks(), "linked_cases")
-    n_cases, n_linked = cases.count(), published.count()
-    if n_cases != n_linked:
-        raise ContractViolation("linked_cases", {("row_id", "row_count"): abs(n_cases - n_linked)})
-    link_audit(published, resolutions).write.mode("overwrite").parquet(
-        output_path(spark, base, "link_audit"))
+    """Link written cases and resolutions into a table of as many rows as
+    cases, and write the audit of their ids."""
+    published = publish(linked_frame(cases, resolutions), output_path(spark, base, "linked_cases"),
+                        contracts.linkage_checks(), "linked_cases", rows=cases.count())
+    publish(link_audit(published, resolutions), output_path(spark, base, "link_audit"), [], "link_audit")
     return published
 
 
 def publish_reconciliation(spark: SparkSession, base: str, cases: DataFrame,
                            resolutions: DataFrame) -> DataFrame:
-    """Validate both indicator contracts, build the report, reject extra
-    columns and write it."""
+    """Validate both indicator contracts, build the report, check its columns
+    and values and write it.
+
+    An indicator's value may be missing. A row without a label has no slug and
+    can't feed any series: such rows go to a table of their own,
+    ``unlabelled_indicators``, and don't stop the build.
+    """
     long, wide = indicator_frames(spark, base)
-    # values may be missing; a row without a label has no slug, cannot feed
-    # any reconciled series and is reported instead of stopping the build
     fatal = [c for c in contracts.indicator_long_checks() if c[0] not in ("valor", "indicador_slug")]
     contracts.enforce(long, fatal, "indicators_long")
-    unlabeled = long.filter(F.col("indicador_slug").isNull()).count()
-    if unlabeled:
-        log.warning("%d indicator rows have no label and are left out of the reconciliation", unlabeled)
     contracts.enforce(wide, contracts.indicator_wide_checks(), "indicators_wide")
+    unlabelled = publish(long.filter(F.col("indicador_slug").isNull()),
+                         output_path(spark, base, "unlabelled_indicators"), [], "unlabelled_indicators").count()
+    if unlabelled:
+        log.warning("%d indicator rows have no label and are left out of the reconciliation", unlabelled)
     report = reconciliation_report(wide, monthly_series(cases, resolutions))
     contracts.require_columns(report, REPORT_COLUMNS, "reconciliation_report")
-    return publish(report, output_path(spark, base, "reconciliation"), [], "reconciliation")
+    return publish(report, output_path(spark, base, "reconciliation"), contracts.reconciliation_checks(),
+                   "reconciliation")
 
 
 STAGES = ("cases", "resolutions", "linkage", "reconciliation")

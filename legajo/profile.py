@@ -212,3 +212,11 @@ INDICATOR_HEADER_ALIASES: tuple[tuple[str, str], ...] = (
     ("indicador", "indicador"),
     ("valor", "valor"),
 )
+
+# Allowed values of the reconciliation report.
+REPORT_VALUES = {
+    "nivel": ("nivel_validacion", "consistencia_interna", "caracterizacion"),
+    "granularidad": ("mensual", "anual", "agregado"),
+    "clasificacion": ("metodologica_universo", "ruido_atribucion_temporal", "consistencia_interna_ok",
+                      "consistencia_interna_revisar", "cobertura_parcial", "anomalia_revisar"),
+}

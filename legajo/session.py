@@ -4,25 +4,23 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables are broadcast only when they hold at most this many rows;
-# beyond it the join falls back to a shuffle join planned by Spark.
-BROADCAST_MAX_ROWS = 200_000
 
 OUTPUT_CONF = "legajo.output.dir"
+PARTITIONS_CONF = "legajo.input.partitions"
 
 # Layout version of tables that later runs update in place (stream state,
 # refreshed partitions, merged buckets). A change of their schema or state
 # gets a new version, so a run never resumes from an incompatible layout.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "legajo") -> SparkSession:
+                  app_name: str = "legajo", input_partitions: int | None = None) -> SparkSession:
     """Session with adaptive execution and skew handling switched on."""
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +37,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if input_partitions:
+        builder = builder.config(PARTITIONS_CONF, str(input_partitions))
     return builder.getOrCreate()
 
 
@@ -65,48 +65,38 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, base: str, table: str) -> str:
-    """Location of a written table derived from the inputs under ``base``."""
-    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/{tag}/v{LAYOUT_VERSION}/{table}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       bound_by: DataFrame | None = None) -> DataFrame:
-    """Broadcast hint only for a side whose row count is checked to be small.
+    """Location of a written table derived from the inputs under ``base``.
 
-    ``bound_by`` is a table with at least as many rows as ``df`` (the raw
-    dictionary behind a deduplicated lookup); counting it is a cheap scan.
+    A plain path counts from the working folder; an address with a scheme
+    stands for itself wherever the job starts.
     """
-    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    place = base.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", base) else os.path.abspath(base)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{tag}/v{LAYOUT_VERSION}/{table}"
 
 
 def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """Spread CPU-heavy row-wise work over all cores.
+    """Deal rows by their unique ``key`` before CPU-heavy text work, if asked to.
 
-    A table landed as a few large files scans in fewer tasks than there are
-    cores; then the rows are hash-partitioned on their unique ``key`` before
-    the text work, which keeps a retried task's input identical without the
-    sort a round-robin repartition needs. A table of many files already
-    scans in parallel and is left as it is.
+    ``legajo.input.partitions`` gives the number of partitions. It helps where
+    tables landed as a few large files, which scan in fewer tasks than there
+    are cores. Unset, rows stay where they were read.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if key in df.columns:
-        return df.repartition(target, key)
-    return df.repartition(target)
+    n = int(df.sparkSession.conf.get(PARTITIONS_CONF, None) or 0)
+    return df.repartition(n, key) if n else df
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's intermediate table, under ``work`` in the shared folder."""
+    return f"{shared_dir(spark)}/work/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as Parquet to the shared folder and read it from there.
 
-    Used when a job reads the same derived table several times, so the
-    derivation runs once; the reliable checkpoint also cuts the lineage and
-    survives the loss of executors.
+    Used when a job reads the same derived table several times. Readers still
+    scan only the columns they need, and a lost executor costs no derivation.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/_checkpoints")
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "frame")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -1,7 +1,8 @@
 """Headed UTF-8 CSV export that reads back to the same rows.
 
 Null and empty strings stay distinguishable: empty strings are written as
-``""`` and nulls as ``\\N``. Every field is quoted with
+``""`` and nulls as ``\\N``; a text that starts with a backslash gets a second
+one in front, which the reader takes off again. Every field is quoted with
 double quotes and embedded quotes are doubled, so commas, quotes, tabs and
 line breaks survive; the reader parses records across lines.
 """
@@ -9,11 +10,10 @@ line breaks survive; the reader parses records across lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Shared by writer and reader. Nulls are written as the unquoted token \N
-# and empty strings as "", so the two stay distinct; white space at the
-# edges of a value is kept.
+# Shared by writer and reader. White space at the edges of a value is kept.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -32,9 +32,13 @@ READ_OPTIONS = {"multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed UTF-8 CSV, replacing any earlier folder at ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).options(**WRITE_OPTIONS).csv(path)
+    marked = df.select(*[F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c)
+                         if isinstance(df.schema[c].dataType, T.StringType) else c for c in df.columns])
+    marked.write.mode("overwrite").options(**CSV_OPTIONS).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).options(**READ_OPTIONS).csv(path)
+    marked = spark.read.schema(schema).options(**CSV_OPTIONS).options(**READ_OPTIONS).csv(path)
+    return marked.select(*[F.when(F.col(c).startswith("\\"), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)).alias(c)
+                           if isinstance(schema[c].dataType, T.StringType) else c for c in schema.names])

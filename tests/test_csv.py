@@ -10,7 +10,8 @@ from legajo.sources.csv_io import read_csv, write_csv
 
 def test_csv_round_trip_odd_text(spark):
     # made-up rows for the test: quotes, commas, tabs, line breaks, empty and null
-    rows = [(1, 'say "hi", ok', "", None), (2, "a\tb\nc\r\nd", None, "x"), (3, "  padded  ", "é ñ", "")]
+    rows = [(1, 'say "hi", ok', "", None), (2, "a\tb\nc\r\nd", None, "x"), (3, "  padded  ", "é ñ", ""),
+            (4, "\\N", "\\", "\\\\N \\")]
     df = spark.createDataFrame(rows, "id long, a string, b string, c string")
     path = os.path.join(tempfile.mkdtemp(prefix="legajo-csv-"), "t")
     write_csv(df, path)

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from legajo.operators import contracts
 from legajo.operators.contracts import ContractViolation
-from legajo.plans.builds import full_run, publish
+from legajo.operators.linkage import LINK_COLUMNS
+from legajo.plans.builds import full_run
+from legajo.plans.published import publish, read_published
+
+from legajo.session import output_path
 
 
 def test_violation_keeps_previous_table(spark):
@@ -21,7 +25,35 @@ def test_violation_keeps_previous_table(spark):
     with pytest.raises(ContractViolation) as err:
         publish(bad, path, checks, "cases")
     assert set(err.value.failures) == {("anio", "rango"), ("delito_informado", "enum")}
-    assert [r.row_id for r in spark.read.parquet(path).collect()] == [1]
+    assert [r.row_id for r in read_published(spark, path).collect()] == [1]
+    with pytest.raises(ContractViolation) as err:
+        publish(good.union(good), path, checks, "cases", rows=1)
+    assert err.value.failures == {("row_id", "filas"): 1}
+    assert [r.row_id for r in read_published(spark, path).collect()] == [1]
+    publish(good.withColumn("row_id", F.lit(7)), path, checks, "cases", rows=1)
+    assert [r.row_id for r in read_published(spark, path).collect()] == [7]
+
+
+def test_linkage_contract_covers_every_added_column():
+    added = [c for c in LINK_COLUMNS if c != "row_id"]
+    assert len(added) == 16
+    assert {c for c, _, _ in contracts.linkage_checks()} == set(added)
+
+
+def test_report_values_are_checked(spark):
+    row = {"dependencia": "J1", "nivel": "otro", "granularidad": "mensual", "indicador_slug": "x", "periodo": "2024-01",
+           "valor_oficial": 1.0, "valor_pipeline": None, "diff": 0.0, "clasificacion": "cobertura_parcial"}
+    df = spark.createDataFrame([row], ", ".join(f"{c} {'double' if c in ('valor_oficial', 'valor_pipeline', 'diff') else 'string'}"
+                                                for c in row))
+    with pytest.raises(ContractViolation) as err:
+        contracts.enforce(df, contracts.reconciliation_checks(), "reconciliation")
+    assert set(err.value.failures) == {("nivel", "enum"), ("valor_pipeline", "nulo")}
+
+
+def test_output_path_of_an_address_ignores_the_working_folder(spark, monkeypatch, tmp_path):
+    before = output_path(spark, "store://bucket/registers", "cases")
+    monkeypatch.chdir(tmp_path)
+    assert output_path(spark, "store://bucket/registers/", "cases") == before
 
 
 def test_cases_contract_rejects_bad_rows(spark):
