@@ -15,15 +15,21 @@ from pyspark.sql import functions as F
 from legajo.llm.labelled import sample_texts
 from legajo.llm.words import LETTERS, text_bytes
 
-#: hashed n-gram features, and the n-gram lengths in bytes
-FEATURES = 1 << 12
+#: hashed n-gram features as a power of two, and the n-gram lengths in bytes
+FEATURE_BITS = 16
+FEATURES = 1 << FEATURE_BITS
 GRAMS = (2, 3, 4)
 #: bytes of text turned into vectors at once, and texts at most
 SLICE_BYTES, SLICE_TEXTS = 1 << 20, 256
 ROWS_PER_LANGUAGE = 2000
 CLUSTERS = 4
-#: a text is rejected when it is this much less similar to its language than nearly all learned texts
-REJECT_SHARE = 0.5
+#: one labelled text in so many is held back to set the limits of rejection
+HOLD_BACK = 5
+#: numbers of distinct features from which another limit holds
+SIZES = 1 << np.arange(2, 15)
+#: shares of a language's own texts and of other languages' texts that are taken as unusual;
+#: the latter is larger, since such texts often hold a passage in the language
+RARE, MIXED = 0.01, 0.1
 
 UNKNOWN = "und"
 
@@ -34,10 +40,43 @@ class LanguageModel:
     weight: np.ndarray  # inverse document frequency of each feature
     centroids: np.ndarray  # a row each, of length one
     owner: np.ndarray  # the language of each centroid
-    least: np.ndarray  # similarity below which a text of the language is rejected
+    least: np.ndarray  # similarity below which a text is rejected, by language and number of features
 
 
-def _counts(column: pa.Array) -> Iterator[np.ndarray]:
+@dataclass(frozen=True)
+class Vectors:
+    """Sparse vectors of texts; entries are sorted by text."""
+
+    texts: int
+    text: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+
+    def of(self, chosen: np.ndarray) -> Vectors:
+        """The texts that the mask ``chosen`` names, numbered anew."""
+        kept = chosen[self.text]
+        number = np.cumsum(chosen) - 1
+        return Vectors(int(chosen.sum()), number[self.text[kept]], self.feature[kept], self.value[kept])
+
+    def sizes(self) -> np.ndarray:
+        """Number of distinct features of each text."""
+        return np.bincount(self.text, minlength=self.texts)
+
+    def weighted(self, weight: np.ndarray) -> Vectors:
+        """Weighted logarithms of the counts, each text's vector of length one."""
+        value = np.log1p(self.value) * weight[self.feature]
+        length = np.sqrt(np.bincount(self.text, value * value, self.texts))
+        return Vectors(self.texts, self.text, self.feature, (value / np.maximum(length, 1e-12)[self.text]).astype(np.float32))
+
+    def products(self, rows: np.ndarray) -> np.ndarray:
+        """Scalar product of each text with each of ``rows``."""
+        out = np.zeros((self.texts, len(rows)))
+        for j, row in enumerate(rows):
+            out[:, j] = np.bincount(self.text, row[self.feature] * self.value, self.texts)
+        return out
+
+
+def _counts(column: pa.Array) -> Iterator[Vectors]:
     """Hashed n-gram counts of the texts, in slices; letters in lower case, digits and signs as spaces."""
     raw, at = text_bytes(pc.utf8_lower(column))
     raw = LETTERS[raw]
@@ -45,12 +84,12 @@ def _counts(column: pa.Array) -> Iterator[np.ndarray]:
     while row < len(column):
         stop = int(np.searchsorted(at, at[row] + SLICE_BYTES, "right")) - 1
         stop = min(max(stop, row + 1), row + SLICE_TEXTS)
-        total = np.zeros((stop - row) * FEATURES)
+        keys, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for low in range(int(at[row]), int(at[stop]), SLICE_BYTES):
             high = min(low + SLICE_BYTES, int(at[stop]))
             part = raw[low:min(high + max(GRAMS) - 1, int(at[stop]))].astype(np.uint32)
-            owner = np.repeat(np.arange(stop - row), np.diff(np.clip(at[row:stop + 1], low, low + len(part))))
-            code = np.zeros(len(part), np.uint32)
+            owner = np.repeat(np.arange(stop - row, dtype=np.uint32), np.diff(np.clip(at[row:stop + 1], low, low + len(part))))
+            code, found = np.zeros(len(part), np.uint32), [np.zeros(0, np.uint32)]
             for n in range(1, max(GRAMS) + 1):
                 if n > len(part):
                     break
@@ -58,54 +97,107 @@ def _counts(column: pa.Array) -> Iterator[np.ndarray]:
                 if n in GRAMS:
                     own = owner[:len(code)]
                     same = (own == owner[n - 1:]) & (np.arange(len(code)) < high - low)
-                    slot = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - 12)
-                    total += np.bincount((own * FEATURES + slot)[same], minlength=len(total))
-        yield total.reshape(-1, FEATURES)
+                    slot = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURE_BITS)
+                    found.append((own << np.uint32(FEATURE_BITS) | slot)[same])
+            key, count = np.unique(np.concatenate(found), return_counts=True)
+            keys.append(key)
+            counts.append(count)
+        key, count = np.concatenate(keys), np.concatenate(counts)
+        if len(keys) > 2:  # a long text, counted in parts
+            key, place = np.unique(key, return_inverse=True)
+            count = np.bincount(place, count)
+        yield Vectors(stop - row, (key >> np.uint32(FEATURE_BITS)).astype(np.int32),
+                      (key & np.uint32(FEATURES - 1)).astype(np.int32), count.astype(np.float32))
         row = stop
 
 
+def _all_counts(texts: pd.Series) -> Vectors:
+    parts, done = [Vectors(0, *(np.zeros(0, t) for t in (np.int32, np.int32, np.float32)))], 0
+    for part in _counts(pa.array(texts, pa.string())):
+        parts.append(Vectors(part.texts, part.text + np.int32(done), part.feature, part.value))
+        done += part.texts
+    return Vectors(done, *(np.concatenate([getattr(p, c) for p in parts]) for c in ("text", "feature", "value")))
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-12)
 
 
-def _clusters(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+def _clusters(x: Vectors, k: int, rng: np.random.Generator) -> np.ndarray:
     """Centroids of unit vectors by cosine k-means."""
-    centres = x[rng.choice(len(x), min(k, len(x)), replace=False)]
-    for _ in range(12):
-        nearest = (x @ centres.T).argmax(1)
-        centres = np.stack([_unit(x[nearest == j].sum(0)) if (nearest == j).any() else centres[j]
-                            for j in range(len(centres))])
+    k = min(k, x.texts)
+    nearest = np.full(x.texts, k)
+    nearest[rng.choice(x.texts, k, replace=False)] = np.arange(k)
+    centres = np.zeros((k, FEATURES))
+    for _ in range(13):
+        sums = np.bincount(nearest[x.text] * FEATURES + x.feature, x.value, (k + 1) * FEATURES).reshape(-1, FEATURES)[:k]
+        filled = np.isin(np.arange(k), nearest)
+        centres[filled] = _unit(sums[filled])
+        nearest = x.products(centres).argmax(1)
     return centres
 
 
+def _step(sizes: np.ndarray) -> np.ndarray:
+    return np.maximum(np.searchsorted(SIZES, sizes, "right") - 1, 0)
+
+
+def _limits(texts: pd.Series, language: np.ndarray, weight: np.ndarray, centroids: np.ndarray,
+            owner: np.ndarray) -> np.ndarray:
+    """Least similarity per language and number of features, from labelled texts that the centroids don't know.
+
+    Texts with more distinct n-grams are more similar to any centroid, so the
+    texts and their beginnings are judged by that number. A limit is the
+    geometric mean of what nearly all texts of the language reach and what
+    few texts of the other languages do, and never above the former. Numbers that few texts
+    have take the limit of the next lower one.
+    """
+    cosines, sizes, languages = [], [], []
+    length = texts.str.len().to_numpy()
+    for cut in SIZES:
+        long = length >= cut
+        x = _all_counts(texts[long].str[:cut])
+        cosines.append(x.weighted(weight).products(centroids))
+        sizes.append(x.sizes())
+        languages.append(language[long])
+    cosine, step, true = np.concatenate(cosines), _step(np.concatenate(sizes)), np.concatenate(languages)
+    least = np.zeros((owner.max() + 1, len(SIZES)))
+    for k in range(len(least)):
+        near = cosine[:, owner == k].max(1)
+        for j in range(len(SIZES)):
+            own, other = near[(step == j) & (true == k)], near[(step == j) & (true != k)]
+            least[k, j] = least[k, max(j - 1, 0)]
+            if len(own) and 4 * len(own) >= (language == k).sum():
+                low = np.quantile(own, RARE)
+                least[k, j] = min(low, np.sqrt(low * np.quantile(other, 1 - MIXED))) if len(other) else low
+    return least
+
+
 def fit(labelled: DataFrame, label: str = "lang", per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learns from columns ``text`` and ``label``, from a bounded sample of each language."""
     rows = sample_texts(labelled, label, per_language)
+    if rows.empty:
+        return LanguageModel((), np.ones(FEATURES), np.zeros((0, FEATURES)), np.zeros(0, int), np.zeros((0, len(SIZES))))
     rng = np.random.default_rng(8)
-    # one matrix, changed in place: with many languages it is most of the driver's memory
-    x, done = np.zeros((len(rows), FEATURES), np.float32), 0
-    for counts in _counts(pa.array(rows.text, pa.string())):
-        x[done:done + len(counts)] = counts
-        done += len(counts)
-    weight = np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))) + 1
-    np.log1p(x, out=x)
-    x *= weight.astype(np.float32)
-    x /= np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-12)[:, None]
-    languages = tuple(sorted(set(rows.label)))
-    parts = [_clusters(x[(rows.label == name).to_numpy()], CLUSTERS, rng) for name in languages]
+    languages, language = np.unique(rows.label.to_numpy(str), return_inverse=True)
+    held = (rows.groupby("label").cumcount() % HOLD_BACK == HOLD_BACK - 1).to_numpy()
+    x = _all_counts(rows.text[~held])
+    weight = np.log((1 + x.texts) / (1 + np.bincount(x.feature, minlength=FEATURES))) + 1
+    x = x.weighted(weight)
+    parts = [_clusters(x.of(language[~held] == k), CLUSTERS, rng) for k in range(len(languages))]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    centroids = np.concatenate([np.zeros((0, FEATURES)), *parts])
-    least = np.array([np.quantile((x[(rows.label == name).to_numpy()] @ p.T).max(1), 0.01) * REJECT_SHARE
-                      for name, p in zip(languages, parts, strict=True)])
-    return LanguageModel(languages, weight, centroids, owner, least)
+    centroids = np.concatenate(parts).astype(np.float32)
+    # a language with too few texts to hold one back is judged by those it has
+    judged = held | ~np.isin(language, language[held])
+    least = _limits(rows.text[judged], language[judged], weight, centroids, owner)
+    return LanguageModel(tuple(languages.tolist()), weight, centroids, owner, least)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``; existing ones are replaced.
 
     Texts that are null or have no letter get ``und``, score 0, and are
-    rejected. A text whose nearest centroid lies further away than that of
-    nearly all learned texts keeps its nearest language and is rejected too.
+    rejected. A text that lies further from its nearest centroid than texts of
+    that language and variety do keeps its nearest language and is rejected too.
     With no learned language every text is ``und``. Ties go to the language
     first in the alphabet.
     """
@@ -114,24 +206,24 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def found(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         m = shared.value
-        centroids = (m.centroids * m.weight).T.astype(np.float32)
         for text in texts:
             column = pa.array(text, pa.string(), from_pandas=True)
             letters = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
             if not m.languages:
                 yield pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": True}, index=range(len(text)))
                 continue
-            best, near = [np.zeros(0, int)], [np.zeros(0)]
+            best, near, size = [np.zeros(0, int)], [np.zeros(0)], [np.zeros(0, int)]
             for counts in _counts(column):
-                x = np.log1p(counts).astype(np.float32)
-                cosine = x @ centroids / np.maximum(np.linalg.norm(x * m.weight, axis=1, keepdims=True), 1e-12)
+                cosine = counts.weighted(m.weight).products(m.centroids)
                 best.append(cosine.argmax(1))
                 near.append(cosine.max(1))
+                size.append(counts.sizes())
             owner, score = m.owner[np.concatenate(best)], np.clip(np.concatenate(near), 0, 1).astype(float)
+            least = m.least[owner, _step(np.concatenate(size))]
             yield pd.DataFrame({
                 "lang_pred": np.where(letters, np.array(m.languages, object)[owner], UNKNOWN),
                 "score": np.where(letters, score, 0.0),
-                "rejected": ~letters | (score < m.least[owner]),
+                "rejected": ~letters | (score < least),
             })
 
     docs = docs.withColumn("_language", found(F.col("text")))

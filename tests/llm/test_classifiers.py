@@ -1,6 +1,7 @@
 """Held-out accuracy of the classifiers on the given tables, and odd rows."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,27 @@ def test_language(spark, base):
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
 
 
+def made_up(rng, letters, words):
+    """Text of invented words, made up for the test."""
+    parts = ["".join(rng.choices(letters, k=rng.choice([2, 3]))) for _ in range(60)]
+    return " ".join("".join(rng.choices(parts, k=rng.choice([1, 2, 3]))) for _ in range(words))
+
+
+def test_unlearned_languages_are_rejected(spark, base, texts):
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(4)
+    foreign = [made_up(rng, letters, words) for words in (300, 1000, 5000)
+               for letters in ("абвгдежзиклмнопрстуя", "αβγδεζηθικλμνοπρστυω", "aaäeiiklmnoöpstuuvyy")]
+    model = language.fit(docs.filter("doc_id % 2 = 0"))
+    assert all(r.rejected for r in language.identify(texts(foreign), model).collect())
+    known = language.identify(docs.filter("doc_id % 2 = 1"), model)
+    assert known.agg(F.avg(F.col("rejected").cast("int"))).first()[0] < 0.01
+    # a real language left out of the labelled texts
+    fewer = language.fit(docs.filter("lang <> 'de'"))
+    german = language.identify(docs.filter("lang = 'de' and length(text) > 1000"), fewer)
+    assert german.agg(F.avg(F.col("rejected").cast("int"))).first()[0] > 0.9
+
+
 def test_odd_rows(spark, texts):
     learned = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5, "text string, lang string")
     model = language.fit(learned)
