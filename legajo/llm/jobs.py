@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legajo.llm import (compression_quality, decontamination, language, near_duplicates, packing, quality_rules, tokens,
@@ -106,12 +106,27 @@ def pass_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return judged.filter(~F.col("rejected")).select(docs.columns)
 
 
+def _row_key() -> Column:
+    """Tells rows apart where ids are missing or repeat: only copies of a row share a key."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near-duplicates, in one row even where its id repeats."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").groupBy("doc_id").count()
-    chosen = docs.join(kept, "doc_id").select(*docs.columns, "count")
-    repeated = chosen.filter("count > 1").drop("count").dropDuplicates(["doc_id"])
-    return chosen.filter("count = 1").drop("count").union(repeated)
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Texts that share an id are judged each on its own. Documents without an id
+    all stay.
+    """
+    rows = docs.filter("doc_id is not null").withColumn("_row", _row_key())
+    found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = found.groupBy(F.col("doc_id").alias("_row")).agg(F.first("component_id").alias("group"))
+    ids = rows.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("_copies"))
+    kept = (groups.join(ids, "_row").groupBy("group").agg(F.min(F.struct("doc_id", "_row", "_copies")).alias("first"))
+            .select("first._row", "first._copies"))
+    chosen = rows.join(kept, "_row").drop("_row")
+    copies = chosen.filter("_copies > 1").dropDuplicates(["doc_id", "text"])
+    return (chosen.filter("_copies = 1").union(copies).select(docs.columns)
+            .union(docs.filter("doc_id is null")))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

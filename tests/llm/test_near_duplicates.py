@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from legajo.llm import jobs
 from legajo.llm import near_duplicates as near
 
 
@@ -43,3 +44,11 @@ def test_repeated_rows_and_missing_ids(spark):
     found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in found) == [
         (-1, -1, True), (-1, -1, True), (3, 3, True), (5, 3, False), (5, 3, False)]
+
+
+def test_documents_with_missing_or_repeated_ids_stay(spark):
+    rows = [(9, "one two three four five six"), (4, "ONE two three four five six"), (4, "seven eight nine ten eleven twelve"),
+            (4, "seven eight nine ten eleven twelve"), (4, None), (None, "red green blue"), (None, "black white grey")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = jobs.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({r for r in rows if r[0] != 9}, key=str)
