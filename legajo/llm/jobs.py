@@ -132,8 +132,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = decontamination.split_items(table(spark, base, "benchmark"))
-    leaked = decontamination.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("_row", _row_key())
+    leaks = decontamination.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), items)
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from legajo.llm import decontamination, quality_rules
+from legajo.llm import decontamination, jobs, quality_rules
 
 
 def figures(text):
@@ -47,3 +47,11 @@ def test_leaks(spark, texts):
               "Name the tallest tower ever built in Norwick. Gull tower.\nWhich river runs through the old town of Brimley? The Askel."]
     found = decontamination.find_leaks(texts(values), decontamination.split_items(items)).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (5, 7), (5, 8)]
+
+
+def test_leaked_documents_without_an_id_are_dropped(spark, tmp_path):
+    question = "Which river runs through the old town of Brimley? The Askel."
+    spark.createDataFrame([(7, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, question), (None, "clean"), (3, question), (3, "clean too"), (4, None)]
+    kept = jobs.drop_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
