@@ -16,3 +16,16 @@ def pass_through(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     others = [c for c in df.columns if c not in exprs]
     packed = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
     return df.select(*others, F.inline(packed))
+
+
+def row_hash(columns: list[str]) -> Column:
+    """Hash of a whole row; hashing skips nulls, so their places are hashed too."""
+    return F.xxhash64(F.array(*[F.col(c).isNull() for c in columns]), *columns)
+
+
+def content_digests(rows: DataFrame, *by: str) -> DataFrame:
+    """A ``digest`` of the rows of each group, or of all, whatever their order."""
+    return (rows.select(*by, row_hash(rows.columns).alias("_row_hash")).groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("_row_hash").alias("x"),
+                 F.sum(F.shiftright("_row_hash", 24)).alias("s"))
+            .select(*by, F.xxhash64("n", "x", "s").alias("digest")))
