@@ -9,9 +9,10 @@ the wanted recall. Links are confirmed on the full sets.
 
 Documents with equal sets count as one throughout. What is wanted are the
 connected groups, so in a branch only a spanning forest of likely links is
-confirmed first; where one of its links fails, all likely links between
-documents not yet connected follow. Thousands of near copies thus cost links in
-proportion to their number, and no link that joins two groups is lost.
+confirmed first; where one of its links fails, or a branch was too large to
+compare as a whole, all likely links between documents not yet connected follow.
+Thousands of near copies thus cost links in proportion to their number, and no
+link that joins two groups is lost.
 """
 
 from __future__ import annotations
@@ -159,7 +160,7 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         edges = np.flatnonzero(np.diff(node, prepend=node[0] - 1, append=node[-1] - 1))
         out = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
         for i, j in zip(edges[:-1], edges[1:], strict=True):
-            if j - i < 2:
+            if j - i < 2 or (group is not None and (group[i:j] == group[i]).all()):
                 continue
             if group is None:
                 found = np.array(_forest(bits[i:j], size[i:j], percent)).reshape(-1, 3)
@@ -246,22 +247,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = REC
     links = confirmed(best.select((-F.col("x.col2")).alias("a"), (-F.col("x.col3")).alias("b")), "links-best")
     groups = components(links, space, "groups-best")
     open_ = space.write(apart(likely, groups), "open")
-    if not open_.isEmpty():
+    failing = not open_.isEmpty()
+    if failing:
         links = confirmed(open_, "links-open")
         if not links.isEmpty():
             groups = components(links.union(groups), space, "groups-open")
-        failed = apart(likely, groups).select("node").distinct()
+    if failing or large is not None:
+        again = apart(likely, groups).select("node")
+        if large is not None:
+            # documents in different blocks have not been compared yet, whether or not a link failed
+            again = again.union(large.select("node"))
+        group = groups.select(F.col("a").alias("doc_id"), F.col("b").alias("group"))
+        members = (nodes.join(again.distinct(), "node", "left_semi").join(group, "doc_id", "left")
+                   .withColumn("group", F.coalesce("group", "doc_id")))
         if large is not None:
-            group = groups.select(F.col("a").alias("doc_id"), F.col("b").alias("group"))
             pivots = groups.select(F.col("a").alias("pivot"), F.col("b").alias("pivot_group"))
             # a document outside the pivot's group may have its link in any block
             wide = large.join(pivots, "pivot", "left").withColumn("pivot_group", F.coalesce("pivot_group", "pivot"))
-            strays = nodes.join(group, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-            members = _dealt(strays, wide, F.col("group") != F.col("pivot_group")).drop("pivot_group")
-        else:
-            group = groups.select(F.col("a").alias("doc_id"), F.col("b").alias("group"))
-            members = (nodes.join(failed, "node", "left_semi").join(group, "doc_id", "left")
-                       .withColumn("group", F.coalesce("group", "doc_id")))
+            members = _dealt(members, wide, F.col("group") != F.col("pivot_group")).drop("pivot_group")
         rest = compared(members.select("node", "doc_id", "n_shingles", "bits", "group")).select("a", "b").distinct()
         rest = space.write(rest.join(open_.select("a", "b").distinct(), ["a", "b"], "left_anti"), "rest")
         if not rest.isEmpty():

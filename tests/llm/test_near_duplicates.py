@@ -38,6 +38,20 @@ def test_equals_all_pairs(spark, monkeypatch, limit):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == all_pairs(rows)
 
 
+def test_copies_in_different_blocks(spark, monkeypatch):
+    """Texts alike in one long passage only, each with one near copy, so that no likely link fails."""
+    monkeypatch.setattr(near, "BRANCH_LIMIT", 4)
+    rng = random.Random(4)
+    passage, texts = [str(rng.random()) for _ in range(128)], []
+    for _ in range(60):
+        own = [str(rng.random()) for _ in range(72)]
+        texts += [" ".join(passage + own), " ".join(passage + own[:-1])]
+    rows = list(zip(rng.sample(range(10**6), len(texts)), texts, strict=True))
+    # one tree, so that a pair dealt to different blocks does not meet elsewhere
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.5).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == all_pairs(rows)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(5, "one two three four five six"), (5, "one two three four five six"), (3, "ONE two three four five six"),
             (None, "one two three four five six"), (None, None)]
