@@ -7,12 +7,18 @@ lookups, so the cost does not depend on how many spans are asked for.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 18
+#: bytes of text laid out at once
+SLICE = 4 << 20
+#: spans of more bytes get a keyed digest: polynomial hashes of long texts can be made to collide
+LONG = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -51,6 +57,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """First and second column of a batch in slices of about ``SLICE`` bytes of text, whole texts each."""
+    _, at = text_bytes(batch.column(1))
+    row = 0
+    while row < batch.num_rows:
+        stop = max(row + 1, int(np.searchsorted(at, at[row] + SLICE, "right")) - 1)
+        yield batch.column(0).slice(row, stop - row), batch.column(1).slice(row, stop - row)
+        row = stop
+
+
 def span_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of ``raw[b:e]`` for spans that are in order and do not overlap."""
     out, i = np.zeros(len(begin), np.uint64), 0
@@ -63,7 +79,11 @@ def span_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarr
         b, e = begin[i:k] - low, end[i:k] - low
         out[i:k] = (total[e] - total[b]) * down[b] + (e - b).astype(np.uint64)
         i = k
-    return mix(out)
+    out = mix(out)
+    for k in np.flatnonzero(end - begin > LONG):
+        digest = hashlib.blake2b(raw[begin[k]:end[k]].tobytes(), digest_size=8).digest()
+        out[k] = int.from_bytes(digest, "little")
+    return out
 
 
 def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
