@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legajo.llm import (compression_quality, decontamination, language, near_duplicates, packing, quality_rules, tokens,
-                        toxicity)
+from legajo.llm import (compression_quality, decontamination, language, near_duplicates, packing, quality_rules,
+                        token_alignment, tokens, toxicity)
 from legajo.llm.labelled import held_out
 from legajo.llm.storage import table
 from legajo.session import shared_dir
@@ -90,6 +90,16 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return packing.pack(table(spark, base, "documents"), _model("word_bpe_49k.json"))
 
 
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how usual their links are."""
+    with open(tokens.tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    found = token_alignment.align_tokens(table(spark, base, "documents"), _model("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    return token_alignment.rate_links(found.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Figures and verdict of the quality rules for every document."""
     return quality_rules.judge(table(spark, base, "documents").select("doc_id", "text")).drop("text")
