@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legajo.llm import (compression_quality, decontamination, language, near_duplicates, packing, quality_rules,
-                        token_alignment, tokens, toxicity)
+from legajo.llm import (compression_quality, decontamination, language, licenses, near_duplicates, packing,
+                        quality_rules, token_alignment, tokens, toxicity)
 from legajo.llm.labelled import held_out
 from legajo.llm.storage import table
 from legajo.session import shared_dir
@@ -100,6 +100,20 @@ def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def licence_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Licences that every document names or quotes, and where it names them."""
+    names = len(licenses.LICENCE_NAMES)
+    found = licenses.find_licences(table(spark, base, "documents"), licenses.LICENCE_NAMES + licenses.LICENCE_NOTICES)
+    named = F.filter("spans", lambda s: s["template"] < names)
+    joined = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda s: s["start"])).alias("first_word"),
+        F.array_max(F.transform(named, lambda s: s["start"])).alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0)).alias("score"))
+
+
 def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Figures and verdict of the quality rules for every document."""
     return quality_rules.judge(table(spark, base, "documents").select("doc_id", "text")).drop("text")

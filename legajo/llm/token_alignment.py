@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,8 @@ from legajo.llm.words import span_hashes, text_bytes, text_slices
 
 #: distinct pieces of text that a task remembers before it starts afresh
 REMEMBERED = 300_000
+#: new pieces handed to a tokenizer as one text
+JOINED = 256
 #: most id pairs whose counts are sent to every task; the others are joined by a shuffle
 FREQUENT_PAIRS = 1 << 19
 
@@ -36,37 +38,46 @@ _SOLID = np.zeros(256, bool)
 _SOLID[0x21:0x7F] = True
 
 
-class Piece(NamedTuple):
-    """An aligned piece of text; without tokens where they don't give its bytes."""
+_DIGITS = np.array([list(f"{i:05d}") for i in range(100_000)], "S1").view(np.uint8)
+_WIDTH = np.array([len(str(i)) for i in range(100_000)])
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: np.ndarray
 
+class Groups(NamedTuple):
+    """Tokens before the end of each group, of either kind, and the linked tokens."""
 
-NOT_ALIGNED = Piece(0, 0, 0, "", np.zeros(0, np.int64))
+    a: np.ndarray
+    b: np.ndarray
+    link_a: np.ndarray
+    link_b: np.ndarray
 
 
-def common_slices(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[slice, slice]]:
-    """Smallest groups of tokens that cover the same bytes, from the ends of both token lists."""
-    a_index = {end: i for i, end in enumerate(a_ends, 1)}
-    b_index = {end: i for i, end in enumerate(b_ends, 1)}
-    a = b = 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        yield slice(a, a_index[end]), slice(b, b_index[end])
-        a, b = a_index[end], b_index[end]
+def aligned(a_ends: np.ndarray, b_ends: np.ndarray) -> Groups:
+    """Smallest groups of tokens that cover the same bytes, from the ends of both token lists.
 
-
-def links_within(a_ends: list[int], b_ends: list[int], a: slice, b: slice) -> Iterator[tuple[int, int]]:
-    """Index pairs of the group's tokens that share a byte."""
-    i, j = a.start, b.start
-    while i < a.stop and j < b.stop:
-        yield i, j
-        ahead = a_ends[i] - b_ends[j]
-        i += ahead <= 0
-        j += ahead >= 0
+    The bytes between two neighbouring ends, of whichever kind, lie in one token
+    of each list. These two are linked, and every link shows up once.
+    """
+    a_index = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1), strict=True))
+    b_index = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1), strict=True))
+    common = sorted(a_index.keys() & b_index.keys())
+    ends = np.union1d(a_ends, b_ends)
+    return Groups(np.array([a_index[x] for x in common], np.int64), np.array([b_index[x] for x in common], np.int64),
+                  np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends))
+
+
+def printed(a: np.ndarray, b: np.ndarray, groups: Groups) -> tuple[str, np.ndarray]:
+    """Ids as ``a1,a2|b1;a3|b2,b3;``, and where each group's text ends."""
+    a_group = np.searchsorted(groups.a, np.arange(len(a)), "right")
+    b_group = np.searchsorted(groups.b, np.arange(len(b)), "right")
+    ids, after = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids[np.arange(len(a)) + np.concatenate([[0], groups.b])[a_group]] = a
+    ids[np.arange(len(b)) + groups.a[b_group]] = b
+    last = groups.a + groups.b - 1
+    after[groups.a + np.concatenate([[0], groups.b[:-1]])[:len(groups.a)] - 1] = ord("|")
+    after[last] = ord(";")
+    cells = np.column_stack([_DIGITS[ids], after])
+    shown = np.column_stack([np.arange(5) >= 5 - _WIDTH[ids][:, None], np.ones(len(ids), bool)])
+    return cells[shown].tobytes().decode("ascii"), np.cumsum(_WIDTH[ids] + 1)[last]
 
 
 def _byte_level() -> dict[str, int]:
@@ -92,48 +103,85 @@ class Aligner:
         self.a = Tokenizer.from_str(a_model)
         self.a.no_padding()
         self.a.no_truncation()
-        self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=b_model)
         code = _byte_level()
-        special = self.a.get_added_tokens_decoder()
-        self.a_bytes = {i: bytes(code[c] for c in token)
-                        for token, i in self.a.get_vocab(with_added_tokens=True).items() if i not in special}
+        added = self.a.get_added_tokens_decoder()
+        self.mark = next(((i, x.content) for i, x in added.items()
+                          if x.special and not (x.lstrip or x.rstrip or x.single_word or x.normalized)), None)
+        self.a_bytes = [b""] * self.a.get_vocab_size(with_added_tokens=True)
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            if i not in added:
+                self.a_bytes[i] = bytes(code[c] for c in token)
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode()
                         for i, x in enumerate(names)]
+        self.a_size, self.b_size = np.array([len(x) for x in self.a_bytes]), np.array([len(x) for x in self.b_bytes])
         if any("▁" in x.lstrip("▁") for x in names) or self.b.encode("a", out_type=str)[0][0] != "▁":
             raise ValueError("the piece model must add a space before texts and keep words apart")
-        self.known: dict[int, Piece] = {}
-
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> Piece:
-        a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != text or b"".join(b_parts) != text:
-            return NOT_ALIGNED
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        groups, links = [], []
-        for x, y in common_slices(a_ends, b_ends):
-            groups.append(f"{','.join(map(str, a[x]))}|{','.join(map(str, b[y]))}")
-            links += [a[i] << 32 | b[j] for i, j in links_within(a_ends, b_ends, x, y)]
-        return Piece(len(a), len(b), len(groups), ";".join(groups), np.array(links, np.int64))
-
-    def pieces(self, raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, list[Piece]]:
-        """Which of the distinct aligned pieces each span is, and these pieces."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if max(len(self.a_bytes), len(names)) > len(_WIDTH):
+            raise ValueError(f"ids must be below {len(_WIDTH)}")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[int, int] = {}
+        self.groups: list[str] = []
+        #: n_a, n_b, n_groups and n_links of each piece; no tokens where they don't give its bytes
+        self.sizes = np.zeros((0, 4), np.int64)
+        self.links = np.zeros(0, np.int64)
+
+    def _encode_a(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens of each text, and all ids in a row."""
+        if self.mark is None or any(self.mark[1] in x for x in texts):
+            self.a.encode_special_tokens = True
+            found = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.array([len(x) for x in found]), np.concatenate(found).astype(np.int64)
+        # a special token between texts lets many go through the library as one
+        self.a.encode_special_tokens = False
+        mark, between = self.mark
+        joined = [between.join(texts[i:i + JOINED]) + between for i in range(0, len(texts), JOINED)]
+        ids = np.concatenate([np.array(x.ids, np.int64) for x in self.a.encode_batch_fast(joined, add_special_tokens=False)])
+        return np.diff(np.flatnonzero(ids == mark), prepend=-1) - 1, ids[ids != mark]
+
+    def _encode_b(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.b.encode([x[1:] for x in texts], num_threads=1)
+        return np.array([len(x) for x in found]), np.array(list(chain.from_iterable(found)), np.int64)
+
+    def _learn(self, keys: list[int], texts: list[bytes]) -> None:
+        """Encodes and aligns new pieces, all in a row."""
+        strings = [x.decode() for x in texts]
+        (n_a, a), (n_b, b) = self._encode_a(strings), self._encode_b(strings)
+        whole = b"".join(texts)
+        if any(b"".join([table[i] for i in ids.tolist()]) != whole for table, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+            a_parts, b_parts = np.split(a, np.cumsum(n_a)[:-1]), np.split(b, np.cumsum(n_b)[:-1])
+            same = np.array([b"".join([self.a_bytes[i] for i in x]) == text == b"".join([self.b_bytes[i] for i in y])
+                             for text, x, y in zip(texts, a_parts, b_parts, strict=True)])
+            a, b = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)]
+            n_a, n_b = n_a * same, n_b * same
+        found = aligned(np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b]))
+        text, ends = printed(a, b, found)
+        # a piece ends where a group does, so its groups and links are counted by its tokens
+        n_groups = np.diff(np.searchsorted(found.a, np.cumsum(n_a), "right"), prepend=0)
+        n_links = np.diff(np.searchsorted(found.link_a, np.cumsum(n_a)), prepend=0)
+        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_groups)])].tolist()
+        self.place.update(zip(keys, range(len(self.groups), len(self.groups) + len(keys)), strict=True))
+        self.groups += [text[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        self.sizes = np.concatenate([self.sizes, np.column_stack([n_a, n_b, n_groups, n_links])])
+        self.links = np.concatenate([self.links, a[found.link_a] << 32 | b[found.link_b]])
+
+    def _pieces(self, raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Place of each span among the remembered pieces."""
+        if len(self.place) > REMEMBERED:
+            self._forget()
         which, keys = pd.factorize(span_hashes(raw, begin, end))
         sample = np.empty(len(keys), np.int64)
         sample[which] = np.arange(len(which))
-        new = [(key, raw[begin[i]:end[i]].tobytes()) for key, i in zip(keys.tolist(), sample, strict=True)
-               if key not in self.known]
-        texts = [text.decode() for _, text in new]
-        a = self.a.encode_batch_fast(texts, add_special_tokens=False)
-        b = self.b.encode([x[1:] for x in texts], num_threads=1)
-        for (key, text), x, y in zip(new, a, b, strict=True):
-            self.known[key] = self._align(text, x.ids, y)
-        return which, [self.known[key] for key in keys.tolist()]
-
-    def align(self, column: pa.Array) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
-        """n_a, n_b, n_groups, groups and links of each text; texts start with a space or are empty."""
+        new = [(key, i) for key, i in zip(keys.tolist(), sample.tolist(), strict=True) if key not in self.place]
+        if new:
+            self._learn([key for key, _ in new], [raw[begin[i]:end[i]].tobytes() for _, i in new])
+        return np.array([self.place[key] for key in keys.tolist()], np.int64)[which]
+
+    def align(self, column: pa.Array) -> Iterator[tuple[list[int], str, np.ndarray]]:
+        """Sizes, groups and links of each text; texts start with a space or are empty."""
         raw, at = text_bytes(column)
         solid = _SOLID[raw]
         solid[1:] |= (raw[1:] >= 0x80) & (raw[1:] < 0xC0) & (raw[:-1] >= 0xC3) & (raw[:-1] < 0xE0)
@@ -143,16 +191,19 @@ class Aligner:
         cut[at[1:] - 1] = False
         cut[at] = True
         bounds = np.flatnonzero(cut)
-        first = np.searchsorted(bounds, at)
-        which, found = self.pieces(raw, bounds[:-1], bounds[1:])
-        sizes = np.array([x[:3] for x in found], np.int64).reshape(-1, 3)
-        for i, j in zip(first[:-1], first[1:], strict=True):
-            here = which[i:j]
-            if i == j or not (counts := sizes[here]).all():
-                yield 0, 0, 0, "", NOT_ALIGNED.links
+        places = self._pieces(raw, bounds[:-1], bounds[1:])
+        starts = np.cumsum(self.sizes[:, 3]) - self.sizes[:, 3]
+        edges = np.searchsorted(bounds, at)
+        for i, j in zip(edges[:-1], edges[1:], strict=True):
+            here = places[i:j]
+            sizes = self.sizes[here]
+            if i == j or not sizes[:, 0].all():
+                yield [0, 0, 0, 0], "", self.links[:0]
                 continue
-            text = [found[k] for k in here.tolist()]
-            yield *counts.sum(0).tolist(), ";".join([x.groups for x in text]), np.concatenate([x.links for x in text])
+            n = sizes[:, 3]
+            total = np.cumsum(n)
+            links = self.links[np.repeat(starts[here] - total + n, n) + np.arange(total[-1])]
+            yield sizes.sum(0).tolist(), "".join([self.groups[k] for k in here.tolist()])[:-1], links
 
 
 @lru_cache(maxsize=1)
@@ -165,7 +216,7 @@ def _run(batches: Iterator[pa.RecordBatch], a_model: str, b_model: bytes) -> Ite
     aligner = _aligner(a_model, b_model)
     for batch in batches:
         for ids, texts in text_slices(batch):
-            n_a, n_b, n_groups, groups, links = zip(*aligner.align(texts), strict=True)
+            sizes, groups, links = zip(*aligner.align(texts), strict=True)
             pairs = [np.unique(x, return_counts=True) for x in links]
             pair = np.concatenate([x for x, _ in pairs])
             counted = pa.StructArray.from_arrays(
@@ -173,7 +224,7 @@ def _run(batches: Iterator[pa.RecordBatch], a_model: str, b_model: bytes) -> Ite
                  pa.array(np.concatenate([n for _, n in pairs]).astype(np.int64))], fields=list(_PAIR))
             edges = np.cumsum([0, *(len(x) for x, _ in pairs)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [ids, *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, [len(x) for x in links])),
+                [ids, *(pa.array(x, pa.int64()) for x in zip(*sizes, strict=True)),
                  pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(edges), counted)],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs"])
 
