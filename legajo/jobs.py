@@ -19,10 +19,12 @@ from legajo.functions.text import (
     apply_rewrite_rules, clean_procedure, clean_text, fold_accents, match_key, slugify, token_key,
 )
 from legajo.operators import cases as C
-from legajo.operators import contracts, linkage, lookups, quality, reconcile, reports, rulings
+from legajo.operators import contracts, curation, entry_dates, linkage, lookups, quality, reconcile, repeats
+from legajo.operators import reports, rulings, timelines
 from legajo.operators import indicators as ind
 from legajo.plans import builds, refresh
-from legajo.session import materialize, output_path
+from legajo.plans.published import publish
+from legajo.session import materialize, output_path, spread
 from legajo.sources.csv_io import read_csv, write_csv
 from legajo.sources.headers import conform_headers
 from legajo.sources.tables import Tables
@@ -632,3 +634,93 @@ def dictionary_scan(spark, base):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- repeated and late lines -------------------------------------------------
+
+def intake_dedup(spark, base):
+    """Writes the register without lines typed twice, and those lines apart; tells which line stays for each."""
+    intake = _t(spark, base).case_intake
+    found = materialize(repeats.find_repeats(intake))
+    extra = found.filter("es_repetida")
+    publish(intake.join(extra, "row_id", "left_anti").select(intake.columns), output_path(spark, base, "intake_cleared"),
+            [], "intake_cleared")
+    publish(intake.join(extra.select("row_id", "fila_conservada"), "row_id").select(*intake.columns, "fila_conservada"),
+            output_path(spark, base, "intake_repeats"), [], "intake_repeats")
+    return intake.select("row_id").join(found, "row_id", "left").select(
+        "row_id", F.coalesce("fila_conservada", "row_id").alias("fila_conservada"),
+        F.coalesce("es_repetida", F.lit(False)).alias("es_repetida"), F.coalesce("veces", F.lit(1)).alias("veces"))
+
+
+def late_entry_audit(spark, base):
+    """Per court, register lines by how long after their date they were typed."""
+    return entry_dates.late_entry_audit(_t(spark, base).case_intake)
+
+
+def undated_line_recovery(spark, base):
+    """A proposed date for every register line whose own can't be read."""
+    return entry_dates.undated_line_recovery(_t(spark, base).case_intake)
+
+
+# --- cases over time ---------------------------------------------------------
+
+def ruling_transitions(spark, base):
+    """Which kind of ruling follows which, how often and how fast."""
+    return timelines.ruling_transitions(builds.resolutions_frame(spark, base))
+
+
+def closure_survival(spark, base):
+    """Share of cases still open after so many days, per intake year, open cases included."""
+    return timelines.closure_survival(with_case_id(builds.case_dates_frame(spark, base), "ipp"),
+                                      builds.resolutions_frame(spark, base))
+
+
+def stalled_cases(spark, base, min_days: int = 180):
+    """Open cases without any event for half a year or more, with court and desk."""
+    cases = C.intake_prepare(_t(spark, base).case_intake).select(
+        "row_id", "dependencia", "responsable", "fecha_ingreso", "ipp")
+    return timelines.stalled_cases(with_case_id(cases, "ipp"), builds.resolutions_frame(spark, base), min_days)
+
+
+def filtered_cases_export(spark, base, years=(2024, 2025), offences=(), statuses=("match_ambiguo", "sin_match")):
+    """Writes the linked rows of chosen cases as headed UTF-8 CSV and reads them back typed."""
+    cases = reports.choose_cases(builds.cases_frame(spark, base), years, offences, statuses)
+    chosen = builds.linked_frame(cases, builds.resolutions_frame(spark, base))
+    path = output_path(spark, base, "filtered_cases_csv")
+    write_csv(chosen, path)
+    return read_csv(spark, path, chosen.schema).select(
+        "row_id", "dependencia", "fecha_ingreso", "anio", "ipp", "caratula_anonimizada", "delito_raw", "delito_estandar",
+        "estado_match_ministerio", "ipp_canonico", "n_resoluciones", "categorias_resolucion", "fecha_primera_resolucion",
+        "dias_proceso")
+
+
+# --- care of the dictionaries ------------------------------------------------
+
+def offence_variant_clusters(spark, base):
+    """Offence spellings unknown to the dictionary, grouped by a looser key, each with a proposed standard."""
+    return curation.variant_clusters(builds.cases_frame(spark, base), _t(spark, base).offence_dictionary)
+
+
+def dictionary_trial(spark, base):
+    """What would change if the proposed offence dictionary rows were accepted.
+
+    Register text is cleaned once and written; the cases as they are, the
+    proposals and the trial cases all start from there. Writes the proposed rows
+    for the curator and stops if the trial cases break the cases contract.
+    """
+    t = _t(spark, base)
+    cleaned = materialize(C.clean_register(spread(t.case_intake)).select(*curation.CLEANED_COLUMNS))
+    lookups_ = (t.offence_bridge, t.offence_catalog, t.procedure_dictionary)
+    clusters = curation.variant_clusters(C.complete_cases(cleaned, t.offence_dictionary, *lookups_), t.offence_dictionary)
+    added = publish(curation.proposed_rows(clusters, t.offence_dictionary),
+                    output_path(spark, base, "proposed_offence_rows"), [], "proposed_offence_rows")
+    trial = t.offence_dictionary.unionByName(added)
+    contracts.enforce(C.complete_cases(cleaned, trial, *lookups_), contracts.cases_checks(), "trial_cases")
+    return curation.changed_standards(cleaned, t.offence_dictionary, trial, t.offence_bridge, t.offence_catalog)
+
+
+def dictionary_usage(spark, base):
+    """How often the data uses each dictionary row, and which rows are dead or hidden."""
+    cases = materialize(curation.lookup_counts(builds.cases_frame(spark, base)))
+    return curation.dictionary_usage(_dictionary_keys(spark, base), cases, rulings.split_explode(
+        _t(spark, base).ruling_rows.select("row_id", "resolucion")))

@@ -134,27 +134,41 @@ def standardize_procedure(df: DataFrame, procedure_dictionary: DataFrame, cleane
     return joined.withColumn("tipo_tramite_estandar", std).drop("dict_key", "dict_tramite")
 
 
-def build_cases(intake: DataFrame, offence_dictionary: DataFrame, offence_bridge: DataFrame,
-                offence_catalog: DataFrame, procedure_dictionary: DataFrame,
-                rules: Sequence[tuple[str, str]] = profile.OFFENCE_REWRITE_RULES) -> DataFrame:
-    """Raw intake lines to the 30-column cases table (unvalidated)."""
-    prepared = intake_prepare(intake)
-    cleaned = pass_through(prepared, {
+def clean_register(intake: DataFrame, rules: Sequence[tuple[str, str]] = profile.OFFENCE_REWRITE_RULES) -> DataFrame:
+    """Dated intake lines with offence and procedure text cleaned, before any dictionary is asked."""
+    cleaned = pass_through(intake_prepare(intake), {
         "delito_limpio": apply_rewrite_rules(offence_text(F.col("delito_raw")), rules),
         "tipo_tramite_limpio": procedure_text(F.col("tipo_tramite_raw")),
     })
     attempt = cleaned.withColumns(attempt_columns(F.col("delito_limpio")))
-    attempt = attempt.withColumn("es_proceso_especial", special_process(F.col("delito_sin_tentativa")))
-    std = standardize_offence(attempt, offence_dictionary, "delito_sin_tentativa")
-    offence = F.col("delito_estandar")
-    flagged = std.withColumns(aggravation_flags(offence)).withColumn(
-        "posible_delito_multiple", multiple_offence(offence, F.col("es_proceso_especial")))
+    return attempt.withColumn("es_proceso_especial", special_process(F.col("delito_sin_tentativa")))
+
 
+def with_catalog_match(df: DataFrame, offence_bridge: DataFrame, offence_catalog: DataFrame) -> DataFrame:
+    """Catalog columns and ``estado_match_ministerio`` of standardised offences."""
     crosswalk = catalog_crosswalk(offence_bridge, offence_catalog).withColumnRenamed("delito_estandar", "_cw_key")
-    matched = flagged.join(crosswalk, flagged["delito_estandar"] == crosswalk["_cw_key"], "left")
+    matched = df.join(crosswalk, df["delito_estandar"] == crosswalk["_cw_key"], "left")
     state = (F.when(F.col("es_proceso_especial"), F.lit("proceso_especial"))
              .when(F.col("delito_informado") == "no", F.lit("sin_delito_informado"))
              .otherwise(F.coalesce(F.col("estado"), F.lit("sin_equivalencia_definida"))))
-    matched = matched.withColumn("estado_match_ministerio", state)
+    return matched.withColumn("estado_match_ministerio", state)
+
+
+def complete_cases(cleaned: DataFrame, offence_dictionary: DataFrame, offence_bridge: DataFrame,
+                   offence_catalog: DataFrame, procedure_dictionary: DataFrame) -> DataFrame:
+    """Cleaned register lines to the 30-column cases table (unvalidated)."""
+    std = standardize_offence(cleaned, offence_dictionary, "delito_sin_tentativa")
+    offence = F.col("delito_estandar")
+    flagged = std.withColumns(aggravation_flags(offence)).withColumn(
+        "posible_delito_multiple", multiple_offence(offence, F.col("es_proceso_especial")))
+    matched = with_catalog_match(flagged, offence_bridge, offence_catalog)
     procedures = standardize_procedure(matched, procedure_dictionary, "tipo_tramite_limpio")
     return procedures.select(*CASE_COLUMNS)
+
+
+def build_cases(intake: DataFrame, offence_dictionary: DataFrame, offence_bridge: DataFrame,
+                offence_catalog: DataFrame, procedure_dictionary: DataFrame,
+                rules: Sequence[tuple[str, str]] = profile.OFFENCE_REWRITE_RULES) -> DataFrame:
+    """Raw intake lines to the 30-column cases table (unvalidated)."""
+    return complete_cases(clean_register(intake, rules), offence_dictionary, offence_bridge, offence_catalog,
+                          procedure_dictionary)

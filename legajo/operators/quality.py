@@ -6,7 +6,7 @@ computed from those one-row results with no driver-side loop over data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legajo import profile
@@ -36,6 +36,11 @@ def run_profile(intake: DataFrame, not_blank: DataFrame, cases: DataFrame) -> Da
     return read.select("metric", F.col("v").cast("long").alias("value")).unionByName(fixed).unionByName(states)
 
 
+def _counted(rows: DataFrame, count: Column) -> Column:
+    """A count as a gate's value; a table without rows gives none."""
+    return rows.agg(F.when(F.count(F.lit(1)) > 0, count).cast("double").alias("v")).scalar()
+
+
 def quality_gates(cases: DataFrame, resolutions: DataFrame, linked: DataFrame,
                   indicators_long: DataFrame) -> DataFrame:
     """(gate, valor, passed) for the dataset-level acceptance thresholds."""
@@ -48,11 +53,10 @@ def quality_gates(cases: DataFrame, resolutions: DataFrame, linked: DataFrame,
                .agg(F.try_divide(F.count_if(F.col("_r").isNotNull()).cast("double"),
                                  F.count(F.lit(1)).cast("double")).alias("v"))).scalar()
     lag = linked.agg(F.median("dias_hasta_primera_resolucion").cast("double").alias("v")).scalar()
-    volume = cases.agg(F.count(F.lit(1)).cast("double").alias("v")).scalar()
-    sources = resolutions.agg(F.count_distinct("fuente_raw").cast("double").alias("v")).scalar()
+    volume = _counted(cases, F.count(F.lit(1)))
+    sources = _counted(resolutions, F.count_distinct("fuente_raw"))
     wanted = list(profile.RECONCILED_SLUGS)
-    slugs = (indicators_long.filter(F.col("indicador_slug").isin(wanted))
-             .agg(F.count_distinct("indicador_slug").cast("double").alias("v"))).scalar()
+    slugs = _counted(indicators_long, F.count_distinct(F.when(F.col("indicador_slug").isin(wanted), F.col("indicador_slug"))))
     rows = [
         ("share_sin_match", share, share < 0.05),
         ("id_overlap", overlap, overlap >= 0.70),

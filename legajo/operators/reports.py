@@ -134,8 +134,7 @@ def facet_values(cases: DataFrame) -> DataFrame:
     return facets.filter(F.col("valor").isNotNull()).distinct()
 
 
-def facet_filter(cases: DataFrame, years: Sequence[int] = (2024, 2025), offences: Sequence[str] = (),
-                 statuses: Sequence[str] = ("match_ambiguo", "sin_match")) -> DataFrame:
+def choose_cases(cases: DataFrame, years: Sequence[int], offences: Sequence[str], statuses: Sequence[str]) -> DataFrame:
     """Cases whose year, offence and status are in their lists; an empty
     list means no filter on that column."""
     cond = F.lit(True)
@@ -143,7 +142,14 @@ def facet_filter(cases: DataFrame, years: Sequence[int] = (2024, 2025), offences
                         ("estado_match_ministerio", statuses)):
         if values:
             cond = cond & F.coalesce(F.col(col).isin(list(values)), F.lit(False))
-    return cases.filter(cond).select("row_id", "anio", "delito_estandar", "estado_match_ministerio")
+    return cases.filter(cond)
+
+
+def facet_filter(cases: DataFrame, years: Sequence[int] = (2024, 2025), offences: Sequence[str] = (),
+                 statuses: Sequence[str] = ("match_ambiguo", "sin_match")) -> DataFrame:
+    """Year, offence and status of the chosen cases."""
+    return choose_cases(cases, years, offences, statuses).select(
+        "row_id", "anio", "delito_estandar", "estado_match_ministerio")
 
 
 def yearly_peak(cases: DataFrame) -> DataFrame:
