@@ -56,15 +56,15 @@ def advantage(column: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
     return out
 
 
-def fit(labelled: DataFrame, label: str = "quality", per_class: int = ROWS_PER_CLASS) -> CompressionModel:
-    """Learns from columns ``text`` and ``label`` (1 good, 0 bad), a bounded sample of each class.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = ROWS_PER_CLASS) -> CompressionModel:
+    """Learns from the texts of ``docs`` by their ``labels`` (1 good, 0 bad), a bounded sample of each class.
 
     Half of the sample builds the dictionaries and the other half fits the
     curve, whose texts the dictionaries therefore have not seen.
     """
     import zstandard
 
-    rows = sample_texts(labelled, label, per_class)
+    rows = sample_texts(docs, labels, label, per_class)
     order = np.random.default_rng(3).permutation(len(rows))
     build, tune = rows.iloc[order[::2]], rows.iloc[order[1::2]]
     dictionaries = []

@@ -11,6 +11,7 @@ answer's runs of three words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -51,14 +52,52 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return float(np.isin(windows(part, run), windows(passage, run)).mean()) if run else 1.0
 
 
+def _part_words(questions: pa.Array, answers: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Hashed words of each question and each answer."""
+    return tuple([h[a:b] for a, b in zip(f[:-1], f[1:], strict=True)] for h, f in map(_hashes, (questions, answers)))
+
+
+class Statistics(NamedTuple):
+    """What term weights rest on: items with words, their mean length, and the items that hold each term."""
+
+    items: int
+    mean_length: float
+    terms: np.ndarray
+    holding: np.ndarray
+
+
+def item_statistics(items: DataFrame) -> Statistics:
+    """Statistics over all items, however many indexes they are put into later.
+
+    The driver receives one row per distinct word of the items.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.concatenate(x) for x in zip(*_part_words(batch.column(0), batch.column(1)), strict=True)]
+            terms, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, words)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *terms.view(np.int64).tolist()], pa.int64()),
+                 pa.array([sum(len(w) > 0 for w in words), *n.tolist()], pa.int64()),
+                 pa.array([sum(map(len, words)), *[0] * len(n)], pa.int64())], ["term", "items", "words"])
+
+    found = (items.select("question", "answer").mapInArrow(count, "term long, items long, words long")
+             .groupBy("term").agg(F.sum("items").alias("items"), F.sum("words").alias("words"))
+             .orderBy(F.col("term").asc_nulls_first()).toArrow())
+    term, n, words = (found.column(k).combine_chunks() for k in range(3))
+    total = n[0].as_py() if len(n) else 0
+    terms, holding = term[1:].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), n[1:].to_numpy()
+    order = np.argsort(terms)
+    return Statistics(total, words[0].as_py() / total if total else 1.0, terms[order], holding[order])
+
+
 class BlockMaxIndex:
     """BM25 weights of items, as shares of each item's own score, with maxima per block of items."""
 
-    def __init__(self, items: pd.DataFrame):
-        parts = [_hashes(pa.array(items[c], pa.string(), from_pandas=True)) for c in ("question", "answer")]
-        texts = [[h[a:b] for a, b in zip(f[:-1], f[1:], strict=True)] for h, f in parts]
+    def __init__(self, items: pd.DataFrame, known: Statistics):
+        texts = _part_words(*(pa.array(items[c], pa.string(), from_pandas=True) for c in ("question", "answer")))
         kept = [k for k in range(len(items)) if len(texts[0][k]) + len(texts[1][k])]
-        self.item_id = items["item_id"].to_numpy(np.int64)[kept]
+        # ids travel as text, since pandas would round large ones next to a missing id
+        self.item_id = pa.array(items["item_id"], pa.string(), from_pandas=True).cast(pa.int64()).take(pa.array(kept, pa.int64()))
         self.parts = [(texts[0][k], texts[1][k]) for k in kept]
         words = [np.concatenate([texts[0][k], texts[1][k]]) for k in kept]
         length = np.array([len(w) for w in words], float)
@@ -67,10 +106,10 @@ class BlockMaxIndex:
         pairs = pd.DataFrame({"term": np.concatenate([np.zeros(0, np.uint64), *words]), "item": owner})
         pairs = pairs.groupby(["term", "item"]).size().rename("tf").reset_index()
         self.terms, term = np.unique(pairs.term.to_numpy(np.uint64), return_inverse=True)
-        df = np.bincount(term, minlength=len(self.terms))
-        idf = np.log(1 + (len(words) - df + 0.5) / (df + 0.5))
+        df = known.holding[np.searchsorted(known.terms, self.terms)]
+        idf = np.log(1 + (known.items - df + 0.5) / (df + 0.5))
         item, tf = pairs.item.to_numpy(np.int64), pairs.tf.to_numpy(float)
-        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] / max(length.mean(), 1)))
+        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] / max(known.mean_length, 1)))
         self.item, self.weight = item, weight / np.bincount(item, weight, len(words))[item]
         self.first = np.searchsorted(term, np.arange(len(self.terms) + 1))
         self.blocks = -(-len(words) // BLOCK_ITEMS)
@@ -144,18 +183,20 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per text and leaked item: doc_id, item_id, score and both overlaps.
 
     ``items`` has item_id, question and answer; an item without any word
-    matches nothing, and one without an answer needs its question only. Null
-    texts hold no item. Repeated rows are reported once each; other columns are
+    matches nothing, one without an answer needs its question only, and one
+    without an id is reported without it. Null texts hold no item. Repeated rows are reported once each; other columns are
     not read. Items are indexed by the tens of thousands, so what is sent to
-    the executors has a fixed bound; further items take further passes.
+    the executors has a fixed bound; further items take further passes. Term
+    weights rest on all items, so scores don't depend on the number of indexes.
     """
     spark = docs.sparkSession
+    known = item_statistics(items)
     rounds = max(1, -(-items.count() // ITEMS_AT_ONCE))
     found = None
     for k in range(rounds):
         part = items.filter(F.pmod(F.xxhash64("item_id", "question"), F.lit(rounds)) == k)
-        part = part.filter("item_id is not null").select("item_id", "question", "answer").toPandas()
-        shared = spark.sparkContext.broadcast(BlockMaxIndex(part))
+        part = part.select(F.col("item_id").cast("string"), "question", "answer").toPandas()
+        shared = spark.sparkContext.broadcast(BlockMaxIndex(part, known))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
@@ -166,7 +207,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                     rows = np.array([k for k, _ in leaks], np.int64)
                     scores = np.array(list(leaks.values())).reshape(-1, 3)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(rows)), pa.array(index.item_id[[k for _, k in leaks]], pa.int64()),
+                        [batch.column(0).take(pa.array(rows)), index.item_id.take(pa.array([k for _, k in leaks], pa.int64())),
                          *(pa.array(scores[:, j]) for j in range(3))], [x.split()[0] for x in SCHEMA.split(", ")])
 
         leaks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, SCHEMA)

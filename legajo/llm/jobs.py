@@ -29,9 +29,8 @@ def _model(name: str) -> str:
 
 
 def _learnable(spark: SparkSession, base: str) -> DataFrame:
-    """Labelled documents outside the held-out third."""
-    docs = table(spark, base, "documents").select("doc_id", "text").filter(~held_out(F.col("doc_id")))
-    return docs.join(table(spark, base, "labels"), "doc_id")
+    """Labels outside the held-out third."""
+    return table(spark, base, "labels").filter(~held_out(F.col("doc_id")))
 
 
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -51,8 +50,8 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
-    model = toxicity.fit(_learnable(spark, base))
     docs = table(spark, base, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _learnable(spark, base))
     return toxicity.score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
@@ -78,8 +77,8 @@ def leaked_items(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones."""
-    model = compression_quality.fit(_learnable(spark, base))
     docs = table(spark, base, "documents").select("doc_id", "text")
+    model = compression_quality.fit(docs, _learnable(spark, base))
     return compression_quality.score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
@@ -119,15 +118,19 @@ def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return quality_rules.judge(table(spark, base, "documents").select("doc_id", "text")).drop("text")
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Texts with their whole rows beside them, which no column that an operator adds can touch."""
+    return docs.select("text", F.struct("*").alias("row"))
+
+
 def pass_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return quality_rules.judge(docs).filter("kept").select(docs.columns)
+    return quality_rules.judge(_whole(docs)).filter("kept").select("row.*")
 
 
 def pass_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in a known language."""
-    judged = language.identify(docs.withColumnRenamed("score", "_score"), _language_model(spark, base))
-    return judged.filter(~F.col("rejected")).select(docs.columns)
+    return language.identify(_whole(docs), _language_model(spark, base)).filter("not rejected").select("row.*")
 
 
 def _row_key() -> Column:

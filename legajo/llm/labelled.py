@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,23 +13,25 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
-def sample_texts(docs: DataFrame, label: str, per_class: int, max_bytes: int = 64 << 20) -> pd.DataFrame:
-    """About ``per_class`` rows (text, label) of every label, at most ``max_bytes`` of text.
+def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_bytes: int = 64 << 20) -> pd.DataFrame:
+    """Columns text and label of up to ``per_class`` documents of every label.
 
-    Rows are chosen by a hash of their text, so a rerun learns from the same ones.
-    Rows without a text or a label are left out.
+    ``docs`` has doc_id and text, ``labels`` doc_id and ``label``. Documents are
+    chosen by a hash of their id, so a rerun learns from the same ones and
+    copies of one text don't stand or fall together. The choice needs no text:
+    ids are ranked first, and the texts of that bounded list are fetched without
+    a shuffle. At most ``max_bytes`` of text are taken, an equal part for each
+    label; documents that would exceed it are left out, as are those without a
+    text, an id or a label.
     """
-    rows = docs.select(F.col("text"), F.col(label).alias("label")).dropna().filter("text <> ''")
-    sizes = rows.groupBy("label").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).collect()
-    if not sizes:
-        return pd.DataFrame({"text": pd.Series(dtype=str), "label": pd.Series(dtype=object)})
-    share = F.lit(0.0)
-    for r in sizes:
-        part = min(1.0, per_class / r["n"], max_bytes / len(sizes) / r["bytes"])
-        share = F.when(F.col("label") == r["label"], part).otherwise(share)
-    spread = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
-    found = rows.filter(spread < share).toPandas()
-    return found.sort_values(["label", "text"], ignore_index=True)
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id")
+    chosen = (labels.select("doc_id", F.col(label).alias("label")).dropna().dropDuplicates(["doc_id"])
+              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_class))
+    found = docs.select("doc_id", "text").filter("text <> ''").join(F.broadcast(chosen), "doc_id")
+    taken = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("rank", "text"))
+    classes = max(1, labels.agg(F.count_distinct(label)).first()[0])
+    found = found.withColumn("taken", taken).filter(F.col("taken") <= max_bytes // classes).select("text", "label")
+    return found.toPandas().sort_values(["label", "text"], ignore_index=True)
 
 
 def fit_logistic(features: np.ndarray, label: np.ndarray, share: float = 0.5, steps: int = 60) -> np.ndarray:

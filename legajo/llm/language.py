@@ -52,12 +52,6 @@ class Vectors:
     feature: np.ndarray
     value: np.ndarray
 
-    def of(self, chosen: np.ndarray) -> Vectors:
-        """The texts that the mask ``chosen`` names, numbered anew."""
-        kept = chosen[self.text]
-        number = np.cumsum(chosen) - 1
-        return Vectors(int(chosen.sum()), number[self.text[kept]], self.feature[kept], self.value[kept])
-
     def sizes(self) -> np.ndarray:
         """Number of distinct features of each text."""
         return np.bincount(self.text, minlength=self.texts)
@@ -155,9 +149,9 @@ def _limits(texts: pd.Series, language: np.ndarray, weight: np.ndarray, centroid
     length = texts.str.len().to_numpy()
     for cut in SIZES:
         long = length >= cut
-        x = _all_counts(texts[long].str[:cut])
-        cosines.append(x.weighted(weight).products(centroids))
-        sizes.append(x.sizes())
+        for x in _counts(pa.array(texts[long].str[:cut], pa.string())):
+            cosines.append(x.weighted(weight).products(centroids))
+            sizes.append(x.sizes())
         languages.append(language[long])
     cosine, step, true = np.concatenate(cosines), _step(np.concatenate(sizes)), np.concatenate(languages)
     least = np.zeros((owner.max() + 1, len(SIZES)))
@@ -172,18 +166,23 @@ def _limits(texts: pd.Series, language: np.ndarray, weight: np.ndarray, centroid
     return least
 
 
-def fit(labelled: DataFrame, label: str = "lang", per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Learns from columns ``text`` and ``label``, from a bounded sample of each language."""
-    rows = sample_texts(labelled, label, per_language)
+def fit(docs: DataFrame, label: str = "lang", per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
+    """Learns from columns doc_id, ``text`` and ``label``, from a bounded sample of each language.
+
+    Vectors are held for one language at a time.
+    """
+    rows = sample_texts(docs, docs, label, per_language)
     if rows.empty:
         return LanguageModel((), np.ones(FEATURES), np.zeros((0, FEATURES)), np.zeros(0, int), np.zeros((0, len(SIZES))))
     rng = np.random.default_rng(8)
     languages, language = np.unique(rows.label.to_numpy(str), return_inverse=True)
     held = (rows.groupby("label").cumcount() % HOLD_BACK == HOLD_BACK - 1).to_numpy()
-    x = _all_counts(rows.text[~held])
-    weight = np.log((1 + x.texts) / (1 + np.bincount(x.feature, minlength=FEATURES))) + 1
-    x = x.weighted(weight)
-    parts = [_clusters(x.of(language[~held] == k), CLUSTERS, rng) for k in range(len(languages))]
+    holding = np.zeros(FEATURES)
+    for x in _counts(pa.array(rows.text[~held], pa.string())):
+        holding += np.bincount(x.feature, minlength=FEATURES)
+    weight = np.log((1 + (~held).sum()) / (1 + holding)) + 1
+    parts = [_clusters(_all_counts(rows.text[~held & (language == k)]).weighted(weight), CLUSTERS, rng)
+             for k in range(len(languages))]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     centroids = np.concatenate(parts).astype(np.float32)
     # a language with too few texts to hold one back is judged by those it has

@@ -7,6 +7,10 @@ Branches that hold many documents branch again by further tokens, small ones
 are compared exhaustively on bit sketches, and the trees' number follows from
 the wanted recall. Links are confirmed on the full sets.
 
+Branches that are still large at full depth hold pages of one template, or near
+copies. They branch on by single bits of further minwise hashes, in several subtrees that
+make up for the pairs parted. What stays large even then are near copies.
+
 Documents with equal sets count as one throughout. What is wanted are the
 connected groups, so in a branch only a spanning forest of likely links is
 confirmed first; where one of its links fails, or a branch was too large to
@@ -40,6 +44,14 @@ HASHES = 256
 #: standard errors by which a sketch may understate a similarity
 MARGIN = 4.0
 
+#: similarity assumed between documents that share a template but are no copies
+TEMPLATE = 0.7
+#: times that two documents at the threshold meet on average in a large branch's subtrees
+MEETINGS = 2.5
+#: most bits by which a branch goes on; and slots of the filter that finds the texts to compare
+MOST_BITS = 64
+FILTER_SLOTS, FILTER_BITS = 1 << 27, 1 << 15
+
 _ODD = np.random.default_rng(21).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -80,38 +92,71 @@ def _sketch(batches: Iterator[pa.RecordBatch], picks: int) -> Iterator[pa.Record
             ["doc_id", "n_shingles", "set_key", "tokens", "bits"])
 
 
-def _branches(classes: DataFrame, trees: int, space: Workspace) -> tuple[DataFrame, DataFrame | None]:
-    """Rows (node, doc_id, n_shingles, bits) of all trees, and the nodes that stayed large.
+def _large(nodes: DataFrame) -> DataFrame:
+    """Nodes above the limit: ``parts``, into how many blocks they would be dealt, and ``pivot``, a document in each."""
+    return (nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot"))
+            .filter(F.col("n") > BRANCH_LIMIT)
+            .select("node", F.ceil(2 * F.col("n") / BRANCH_LIMIT).cast("int").alias("parts"), "pivot"))
 
-    A node that is still large at full depth holds documents alike in nearly
-    all runs. It has columns ``parts``, into how many blocks it is dealt, and
-    ``pivot``, a document that lies in every block and so connects them.
-    """
+
+def _branches(classes: DataFrame, trees: int, space: Workspace, percent: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows (node, doc_id, n_shingles, bits) of all trees, and the nodes that stayed large."""
     starts = [F.struct(F.xxhash64(F.lit(t), F.col("tokens")[t * DEPTH]).alias("node"),
                        F.slice("tokens", t * DEPTH + 2, DEPTH - 1).alias("path")) for t in range(trees)]
     nodes = classes.select("doc_id", "n_shingles", "bits", F.inline(F.array(*starts)))
     for level in range(DEPTH):
-        large = (nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot"))
-                 .filter(F.col("n") > BRANCH_LIMIT)
-                 .select("node", F.ceil(2 * F.col("n") / BRANCH_LIMIT).cast("int").alias("parts"), "pivot"))
-        large = space.write(large, f"large-{level}")
+        large = space.write(_large(nodes), f"large-{level}")
         if large.isEmpty():
             return nodes.drop("path"), None
         if level < DEPTH - 1:
             onward = F.when(F.col("parts").isNotNull(), F.xxhash64("node", F.col("path")[level])).otherwise(F.col("node"))
             nodes = nodes.join(large, "node", "left").withColumn("node", onward).drop("parts", "pivot")
-    return nodes.drop("path"), large
+    nodes = nodes.drop("path")
+    finer = space.write(
+        nodes.join(large.select("node", "parts"), "node").select("node", "doc_id", "n_shingles", "bits", "parts")
+        .mapInArrow(lambda batches: _branch_on(batches, percent),
+                    "node long, doc_id long, n_shingles long, bits binary"), "finer")
+    nodes = nodes.join(large, "node", "left_anti").unionByName(finer)
+    large = space.write(_large(finer), "large-finer")
+    return nodes, None if large.isEmpty() else large
+
+
+def subtrees(parts: int, percent: int) -> tuple[int, int]:
+    """Bits by which a node of this many parts branches on, and how many subtrees make up for pairs they part."""
+    bits = min(MOST_BITS, math.ceil(math.log(parts) / -math.log((1 + TEMPLATE) / 2)))
+    return bits, math.ceil(MEETINGS / ((1 + percent / 100) / 2) ** bits)
+
+
+def _branch_on(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Members of large nodes in the branches of their subtrees; a node's members read the same bits."""
+    for batch in batches:
+        parts = batch.column(4).to_numpy()
+        for size in np.unique(parts).tolist():
+            own = batch.filter(pa.array(parts == size))
+            node = own.column(0).to_numpy().view(np.uint64)
+            sketch = np.unpackbits(np.frombuffer(b"".join(own.column(3).to_pylist()), np.uint8).reshape(len(node), -1), axis=1)
+            bits, trees = subtrees(size, percent)
+            for t in range(trees):
+                branch = mix(node + np.uint64(t + 1))
+                place = branch
+                for _ in range(bits):
+                    place = mix(place + np.uint64(1))
+                    bit = sketch[np.arange(len(node)), (place % np.uint64(HASHES)).astype(np.int64)]
+                    branch = mix(branch * np.uint64(2) + bit)
+                yield pa.RecordBatch.from_arrays([pa.array(branch.view(np.int64)), *own.columns[1:4]],
+                                                 ["node", "doc_id", "n_shingles", "bits"])
 
 
 def _dealt(nodes: DataFrame, large: DataFrame | None, everywhere: Column) -> DataFrame:
-    """Members of large nodes dealt to blocks; those that ``everywhere`` names go to every block."""
+    """Members of large nodes dealt to blocks, ``own`` in one of them; those that ``everywhere`` names go to every block."""
     if large is None:
-        return nodes
-    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    blocks = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)
+        return nodes.withColumn("own", F.lit(True))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    blocks = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))
     nodes = nodes.join(large, "node", "left").withColumn("block", F.explode(
         F.when(F.col("parts").isNull(), F.array(F.lit(-1))).otherwise(blocks)))
-    return (nodes.withColumn("node", F.when(F.col("block") < 0, F.col("node")).otherwise(F.xxhash64("node", "block")))
+    return (nodes.withColumn("own", (F.col("block") < 0) | (F.col("block") == own))
+            .withColumn("node", F.when(F.col("block") < 0, F.col("node")).otherwise(F.xxhash64("node", "block")))
             .drop("parts", "pivot", "block"))
 
 
@@ -147,8 +192,9 @@ def _forest(bits: np.ndarray, size: np.ndarray, percent: int) -> list[tuple[int,
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Likely links within each node; rows come sorted by node.
 
-    With a fifth column, the group each document belongs to so far, these are
-    all likely links between different groups, else a spanning forest.
+    With two more columns, the group each document belongs to so far and whether
+    the node is its own, these are all likely links between different groups of
+    which one end at least is in its own node; else a spanning forest.
     """
     rest = None
 
@@ -156,7 +202,9 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         node, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         size = batch.column(2).to_numpy()
         bits = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint64).reshape(len(size), -1)
-        group = batch.column(4).to_numpy() if batch.num_columns > 4 else None
+        group, own = None, None
+        if batch.num_columns > 4:
+            group, own = batch.column(4).to_numpy(), batch.column(5).to_numpy(zero_copy_only=False)
         edges = np.flatnonzero(np.diff(node, prepend=node[0] - 1, append=node[-1] - 1))
         out = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
         for i, j in zip(edges[:-1], edges[1:], strict=True):
@@ -167,10 +215,10 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
                 a, b, near = found[:, 0].astype(int) + i, found[:, 1].astype(int) + i, found[:, 2]
                 out.append((np.full(len(a), node[i]), doc[a], doc[b], near))
                 continue
-            for k in range(i, j - 1):
-                near = _likely(bits[k:j], size[k:j], 0, percent)
-                b = np.flatnonzero((near >= 0) & (group[k:j] != group[k]))
-                out.append((np.full(len(b), node[i]), np.full(len(b), doc[k]), doc[b + k], near[b]))
+            for k in i + np.flatnonzero(own[i:j]):
+                near = _likely(bits[i:j], size[i:j], k - i, percent)
+                b = i + np.flatnonzero((near >= 0) & (group[i:j] != group[k]) & (~own[i:j] | (np.arange(i, j) > k)))
+                out.append((np.full(len(b), node[i]), np.full(len(b), doc[k]), doc[b], near[b - i]))
         node, a, b, near = map(np.concatenate, zip(*out, strict=True))
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (node, np.minimum(a, b), np.maximum(a, b), near)],
                                           ["node", "a", "b", "near"])
@@ -196,6 +244,22 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents whose doc_id is in ``wanted``, and a few others.
+
+    Ids are marked in a bitmap of fixed size, which every task gets, so that
+    texts that nobody asks for don't travel.
+    """
+    def slot(table: DataFrame) -> DataFrame:
+        at = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(FILTER_SLOTS))
+        return table.withColumns({"_part": F.floor(at / FILTER_BITS), "_bit": at % FILTER_BITS})
+
+    marks = slot(wanted).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (slot(docs).join(F.broadcast(marks), "_part").filter(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1)
+            .select("doc_id", "text"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = RECALL) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -216,7 +280,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = REC
     classes = space.write(
         rows.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "tokens", "bits")).alias("first"))
         .select("set_key", "first.*"), "classes")
-    nodes, large = _branches(classes, trees, space)
+    nodes, large = _branches(classes, trees, space, percent)
 
     def compared(members: DataFrame) -> DataFrame:
         return (members.repartition("node").sortWithinPartitions("node")
@@ -224,8 +288,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = REC
 
     members = _dealt(nodes, large, F.col("doc_id") == F.col("pivot")).select("node", "doc_id", "n_shingles", "bits")
     likely = space.write(compared(members), "likely")
-    linked = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = space.write(docs.join(linked, "doc_id"), "texts")
+    texts = space.write(_texts_of(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id"))), "texts")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -265,13 +328,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, recall: float = REC
             # a document outside the pivot's group may have its link in any block
             wide = large.join(pivots, "pivot", "left").withColumn("pivot_group", F.coalesce("pivot_group", "pivot"))
             members = _dealt(members, wide, F.col("group") != F.col("pivot_group")).drop("pivot_group")
-        rest = compared(members.select("node", "doc_id", "n_shingles", "bits", "group")).select("a", "b").distinct()
+        else:
+            members = members.withColumn("own", F.lit(True))
+        rest = compared(members.select("node", "doc_id", "n_shingles", "bits", "group", "own")).select("a", "b").distinct()
         rest = space.write(rest.join(open_.select("a", "b").distinct(), ["a", "b"], "left_anti"), "rest")
         if not rest.isEmpty():
             missing = rest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(
                 texts.select("doc_id"), "doc_id", "left_anti")
             if not missing.isEmpty():
-                texts = texts.union(space.write(docs.join(missing, "doc_id"), "texts-rest"))
+                found = _texts_of(docs, missing).join(missing, "doc_id", "left_semi")
+                texts = texts.union(space.write(found, "texts-rest"))
             links = confirmed(rest, "links-rest")
             if not links.isEmpty():
                 groups = components(links.union(groups), space, "groups-rest")

@@ -141,7 +141,7 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None, sample_rows: int = S
     total = docs.count()
     if rules and total:
         share = min(1.0, sample_rows / total)
-        sample = with_figures(docs.select("text").sample(share, seed=7)).filter(~base_failed()).coalesce(1)
+        sample = with_figures(docs.select("text").sample(share, seed=7)).filter(~base_failed()).repartition(1)
         rules = ordered(Workspace(docs.sparkSession, "rule-sample").write(sample, "figures"), rules)
     failed = F.when(F.col("base_failed"), F.lit("base"))
     for r in rules:

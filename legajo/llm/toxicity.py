@@ -131,16 +131,16 @@ def _examples(part: tuple, value: np.ndarray, rng: np.random.Generator) -> list[
     return [g[g >= 0] for g in grams]
 
 
-def fit(labelled: DataFrame, label: str = "toxic", per_class: int = ROWS_PER_CLASS, rounds: int = 3,
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = ROWS_PER_CLASS, rounds: int = 3,
         epochs: int = 8) -> ToxicityModel:
-    """Learns from columns ``text`` and ``label`` (1 toxic), a bounded sample of each class.
+    """Learns from the texts of ``docs`` by their ``labels`` (1 toxic), a bounded sample of each class.
 
     In each round every document is stood for by its strongest bag so far:
     those of toxic documents are examples of class 1, those of the others, and
     a random bag of each, of class 0. Embeddings and the linear layer are then
     trained together by gradient descent. N-grams' log odds choose the first bags.
     """
-    rows = sample_texts(labelled, label, per_class).sample(frac=1, random_state=5)
+    rows = sample_texts(docs, labels, label, per_class).sample(frac=1, random_state=5)
     toxic = rows.label.to_numpy(float)
     buckets = 1 << BUCKET_BITS
     if len(set(toxic)) < 2:

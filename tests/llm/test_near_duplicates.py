@@ -52,6 +52,26 @@ def test_copies_in_different_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == all_pairs(rows)
 
 
+def test_comparisons_grow_with_a_template_s_pages(spark, monkeypatch):
+    """Pages that share one long passage: twice as many take about twice the comparisons, not four or eight times."""
+    monkeypatch.setattr(near, "BRANCH_LIMIT", 128)
+    rng = random.Random(7)
+    passage = [str(rng.random()) for _ in range(150)]
+
+    branches, seen = near._branches, []
+
+    def counted(*args):
+        nodes, large = branches(*args)
+        seen.append(nodes.groupBy("node").count().selectExpr("sum(count * count)").first()[0])
+        return nodes, large
+    monkeypatch.setattr(near, "_branches", counted)
+    for pages in (1000, 2000):
+        rows = [(i, " ".join(passage + [str(rng.random()) for _ in range(50)])) for i in range(pages)]
+        found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert all(r.kept for r in found)
+    assert seen[1] < 3 * seen[0] < 3 * 10 * 1000 ** 2 / 2
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(5, "one two three four five six"), (5, "one two three four five six"), (3, "ONE two three four five six"),
             (None, "one two three four five six"), (None, None)]

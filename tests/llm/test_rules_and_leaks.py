@@ -55,3 +55,28 @@ def test_leaked_documents_without_an_id_are_dropped(spark, tmp_path):
     rows = [(None, question), (None, "clean"), (3, question), (3, "clean too"), (4, None)]
     kept = jobs.drop_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, texts, monkeypatch):
+    # made-up items that share words, so that term weights matter, and texts that hold most of one
+    items = [(i, f"What did number {i} say about the {i % 7} red boats near town {i % 5}? It said word{i} and {i % 3} more.")
+             for i in range(60)] + [(None, "An item without any number asks who came? Nobody came that day.")]
+    table = decontamination.split_items(spark.createDataFrame(items, "item_id long, text string"))
+    docs = texts([text.replace("boats", "ships") for _, text in items])
+
+    def found():
+        return {(r.doc_id, r.item_id): round(r.score, 9) for r in decontamination.find_leaks(docs, table).collect()}
+    want = found()
+    assert len(want) >= 61 and (60, None) in want
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 9)
+    assert found() == want
+
+
+def test_stages_keep_every_column(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{base}/documents.parquet").selectExpr(
+        "*", "doc_id * 0.5 as score", "'w' as words", "-1 as n_words", "'k' as kept", "'r' as rejected", "'l' as lang_pred")
+    for stage in (jobs.pass_rules, jobs.pass_language, jobs.drop_near_duplicates, jobs.drop_leaks):
+        left = stage(spark, docs, base)
+        assert left.columns == docs.columns
+        assert left.exceptAll(docs).count() == 0 and left.count() > 50
