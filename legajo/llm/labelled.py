@@ -24,13 +24,19 @@ def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
     label; documents that would exceed it are left out, as are those without a
     text, an id or a label.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id")
-    chosen = (labels.select("doc_id", F.col(label).alias("label")).dropna().dropDuplicates(["doc_id"])
-              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_class))
+    labels = labels.select("doc_id", F.col(label).alias("label")).dropna()
+    sizes = {r.label: r.n for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    place = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30))
+    # twice the ids wanted come this far, so that no task has to rank a whole class
+    near = F.lit(False)
+    for value, n in sizes.items():
+        near = near | (F.col("label") == value) & (place < int(min(1.0, (2 * per_class + 50) / n) * (1 << 30)))
+    order = Window.partitionBy("label").orderBy(place, "doc_id")
+    chosen = (labels.filter(near).dropDuplicates(["doc_id"]).withColumn("rank", F.row_number().over(order))
+              .filter(F.col("rank") <= per_class))
     found = docs.select("doc_id", "text").filter("text <> ''").join(F.broadcast(chosen), "doc_id")
     taken = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("rank", "text"))
-    classes = max(1, labels.agg(F.count_distinct(label)).first()[0])
-    found = found.withColumn("taken", taken).filter(F.col("taken") <= max_bytes // classes).select("text", "label")
+    found = found.withColumn("taken", taken).filter(F.col("taken") <= max_bytes // max(1, len(sizes))).select("text", "label")
     return found.toPandas().sort_values(["label", "text"], ignore_index=True)
 
 
