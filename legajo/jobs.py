@@ -557,8 +557,8 @@ def intake_month_stream(spark, base):
 # --- incremental refreshes --------------------------------------------------
 
 def current_file_refresh(spark, base):
-    """Replace only the current workbook's slice of the partitioned resolutions table."""
-    out = refresh.refresh_current_source(spark, base, output_path(spark, base, "resolutions_by_source"))
+    """Replace only the current workbook's slice of the table that ``resolutions_build`` writes."""
+    out = refresh.refresh_resolutions(spark, base, output_path(spark, base, "resolutions"))
     return out.select("row_id", "parte_idx", "ipp_canonico", "categoria_resolucion", "fuente_raw")
 
 

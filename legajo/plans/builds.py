@@ -20,6 +20,7 @@ from legajo.operators.linkage import attach_metrics, case_metrics, link_audit
 from legajo.operators.reconcile import REPORT_COLUMNS, monthly_series, reconciliation_report
 from legajo.operators.rulings import UNKNOWN_WORKBOOK, build_resolutions
 from legajo.plans.published import publish
+from legajo.plans.refresh import refresh_resolutions
 from legajo.session import output_path, spread
 from legajo.sources.tables import Tables
 
@@ -72,8 +73,8 @@ def publish_cases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_resolutions(spark: SparkSession, base: str) -> DataFrame:
-    return publish(resolutions_frame(spark, base), output_path(spark, base, "resolutions"),
-                   contracts.resolutions_checks(), "resolutions", partition_by=("fuente_raw",))
+    """Every slice of the resolutions table, which later refreshes replace one by one."""
+    return refresh_resolutions(spark, base, output_path(spark, base, "resolutions"), current=None)
 
 
 def publish_linkage(spark: SparkSession, base: str, cases: DataFrame,

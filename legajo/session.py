@@ -16,7 +16,7 @@ PARTITIONS_CONF = "legajo.input.partitions"
 # Layout version of tables that later runs update in place (stream state,
 # refreshed partitions, merged buckets). A change of their schema or state
 # gets a new version, so a run never resumes from an incompatible layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,

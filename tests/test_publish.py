@@ -10,7 +10,7 @@ from legajo.operators import contracts
 from legajo.operators.contracts import ContractViolation
 from legajo.operators.linkage import LINK_COLUMNS
 from legajo.plans.builds import full_run
-from legajo.plans.published import publish, read_published
+from legajo.plans.published import publish, read_published, superseded
 
 from legajo.session import output_path
 
@@ -34,6 +34,13 @@ def test_violation_keeps_previous_table(spark):
     assert [r.row_id for r in read_published(spark, path).collect()] == [7]
 
 
+def test_a_reader_keeps_its_version(spark, tmp_path):
+    tables = [publish(spark.createDataFrame([(n,)], "row_id long"), str(tmp_path), [], "cases") for n in range(4)]
+    assert [t.collect()[0].row_id for t in tables] == [0, 1, 2, 3]
+    assert read_published(spark, str(tmp_path)).collect()[0].row_id == 3
+    assert len(superseded(spark, str(tmp_path))) == 3
+
+
 def test_linkage_contract_covers_every_added_column():
     added = [c for c in LINK_COLUMNS if c != "row_id"]
     assert len(added) == 16
