@@ -25,7 +25,9 @@ from legajo.llm.storage import Workspace
 from legajo.llm.words import span_hashes, text_bytes, text_slices
 
 #: distinct pieces of text that a task remembers before it starts afresh
-REMEMBERED = 300_000
+REMEMBERED = 150_000
+#: new pieces aligned at once
+LEARNED_AT_ONCE = 1 << 14
 #: new pieces handed to a tokenizer as one text
 JOINED = 256
 #: most id pairs whose counts are sent to every task; the others are joined by a shuffle
@@ -176,8 +178,9 @@ class Aligner:
         sample = np.empty(len(keys), np.int64)
         sample[which] = np.arange(len(which))
         new = [(key, i) for key, i in zip(keys.tolist(), sample.tolist(), strict=True) if key not in self.place]
-        if new:
-            self._learn([key for key, _ in new], [raw[begin[i]:end[i]].tobytes() for _, i in new])
+        for k in range(0, len(new), LEARNED_AT_ONCE):
+            part = new[k:k + LEARNED_AT_ONCE]
+            self._learn([key for key, _ in part], [raw[begin[i]:end[i]].tobytes() for _, i in part])
         return np.array([self.place[key] for key in keys.tolist()], np.int64)[which]
 
     def align(self, column: pa.Array) -> Iterator[tuple[list[int], str, np.ndarray]]:
