@@ -428,8 +428,7 @@ def pair_counts(spark, base):
 
 def match_quality_kpis(spark, base):
     """Catalog match quality and review queue size."""
-    cases = builds.cases_frame(spark, base)
-    return reports.match_quality_kpis(cases, reports.review_queue(cases))
+    return reports.match_quality_kpis(builds.cases_frame(spark, base))
 
 
 def facet_values(spark, base):
@@ -477,17 +476,22 @@ def top_offences(spark, base, top_n: int = 10):
 
 def top_procedures(spark, base, top_n: int = 10):
     """Most frequent standard procedures and the leader's share of all cases."""
-    return reports.top_procedures(builds.cases_frame(spark, base), top_n)
+    return reports.top_procedures(builds.case_procedures_frame(spark, base), top_n)
+
+
+def _case_counts(spark, base, *columns: str) -> DataFrame:
+    """Cases per combination of ``columns``, written once for reports that read the counts several times."""
+    return materialize(reports.case_counts(builds.cases_frame(spark, base), *columns))
 
 
 def top_offence_trend(spark, base, top_n: int = 5):
     """Yearly counts of the most frequent offences of the whole period."""
-    return reports.top_offence_trend(builds.cases_frame(spark, base), top_n)
+    return reports.top_offence_trend(_case_counts(spark, base, "anio", "delito_estandar"), top_n)
 
 
 def top_pair_matrix(spark, base):
     """Pair counts of top procedures by top offences."""
-    return reports.top_pair_matrix(builds.cases_frame(spark, base))
+    return reports.top_pair_matrix(_case_counts(spark, base, "tipo_tramite_estandar", "delito_estandar"))
 
 
 def court_scorecard(spark, base):
@@ -514,7 +518,8 @@ def unmatched_offence_review(spark, base):
 def run_profile(spark, base):
     """Per-stage row and value counts of the case build."""
     intake = _t(spark, base).case_intake
-    return quality.run_profile(intake, C.drop_blank_rows(intake), builds.cases_frame(spark, base))
+    cases = materialize(builds.cases_frame(spark, base).select(*quality.PROFILED_COLUMNS))
+    return quality.run_profile(intake, C.drop_blank_rows(intake), cases)
 
 
 def register_quality_gates(spark, base):

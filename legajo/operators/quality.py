@@ -13,6 +13,10 @@ from legajo import profile
 from legajo.functions.text import unicode_trim
 
 
+#: columns of the cases that the run profile reads
+PROFILED_COLUMNS = ("ipp", "tentativa", "agravado_flag", "posible_delito_multiple", "estado_match_ministerio")
+
+
 def run_profile(intake: DataFrame, not_blank: DataFrame, cases: DataFrame) -> DataFrame:
     """(metric, value) rows describing the case build stage by stage."""
     read = intake.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows_read").alias("metric"), "v")

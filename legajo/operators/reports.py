@@ -95,34 +95,37 @@ def pair_counts(cases: DataFrame) -> DataFrame:
             .orderBy(F.desc("casos"), "tipo_tramite_estandar", "delito_estandar"))
 
 
-def review_queue(cases: DataFrame) -> DataFrame:
-    """Cases needing human review, with their reasons joined by ``; ``."""
-    reasons = F.concat_ws(
+def _review_reasons() -> Column:
+    """Why a case needs human review, joined by ``; ``; empty if it needs none."""
+    return F.concat_ws(
         "; ",
         F.when(F.col("estado_match_ministerio") == "sin_match", F.lit("sin cruce ministerial")),
         F.when(F.col("delito_informado") == "no", F.lit("delito no informado")),
         F.when(F.col("posible_delito_multiple"), F.lit("posible múltiple")),
         F.when(F.col("agravante_no_especificado"), F.lit("agravante sin especificar")),
     )
-    return (cases.withColumn("motivos", reasons).filter(F.col("motivos") != "")
+
+
+def review_queue(cases: DataFrame) -> DataFrame:
+    """Cases needing human review, with their reasons."""
+    return (cases.withColumn("motivos", _review_reasons()).filter(F.col("motivos") != "")
             .select("row_id", "anio", "ipp", "delito_raw", "delito_estandar",
                     "estado_match_ministerio", "posible_delito_multiple",
                     "agravante_no_especificado", "motivos"))
 
 
-def match_quality_kpis(cases: DataFrame, queue: DataFrame) -> DataFrame:
+def match_quality_kpis(cases: DataFrame) -> DataFrame:
+    """Catalog match quality and size of the review queue, from one pass over the cases."""
     n = F.count(F.lit(1))
     state = F.col("estado_match_ministerio")
-    queued = queue.agg(F.count(F.lit(1))).scalar()
-    base = cases.agg(
+    queued = F.count_if(_review_reasons() != "")
+    return cases.agg(
         _pct(F.count_if(state == "match_univoco"), n).alias("pct_univoco"),
         _pct(F.count_if(state.isin(list(profile.PROBLEM_MATCH_STATES))), n).alias("pct_problemas"),
-        n.alias("_n"),
-    )
-    return base.select(
-        "pct_univoco", "pct_problemas", (F.col("pct_univoco") >= 60).alias("univoco_suficiente"),
-        queued.cast("long").alias("en_cola"), _pct(queued, F.col("_n")).alias("pct_cola"),
-    )
+        queued.cast("long").alias("en_cola"),
+        _pct(queued, n).alias("pct_cola"),
+    ).select("pct_univoco", "pct_problemas", (F.col("pct_univoco") >= 60).alias("univoco_suficiente"),
+             "en_cola", "pct_cola")
 
 
 def facet_values(cases: DataFrame) -> DataFrame:
@@ -185,19 +188,21 @@ def _top(counts: DataFrame, label: str, top_n: int) -> DataFrame:
     return top.withColumn("rank", rank.cast("int"))
 
 
-def offence_counts(cases: DataFrame) -> DataFrame:
-    return cases.groupBy("delito_estandar").agg(F.count(F.lit(1)).cast("long").alias("casos"))
+def case_counts(cases: DataFrame, *columns: str) -> DataFrame:
+    """Number of cases per combination of ``columns``, as ``casos``."""
+    return cases.groupBy(*columns).agg(F.count(F.lit(1)).cast("long").alias("casos"))
 
 
-def procedure_counts(cases: DataFrame) -> DataFrame:
-    return (cases.filter(F.col("tipo_tramite_estandar").isNotNull())
-            .groupBy("tipo_tramite_estandar").agg(F.count(F.lit(1)).cast("long").alias("casos")))
+def _leading(counts: DataFrame, label: str, top_n: int) -> DataFrame:
+    """The ``top_n`` most frequent values of ``label`` in a table of counts; nulls don't compete."""
+    per = counts.filter(F.col(label).isNotNull()).groupBy(label).agg(F.sum("casos").alias("casos"))
+    return per.orderBy(F.desc("casos"), F.asc(label)).limit(top_n).select(label)
 
 
 def top_offences(cases: DataFrame, top_n: int = 10, highlight: int = 2) -> DataFrame:
     """Top offences; the total is summed from the same per-offence counts, so
     the cases table is aggregated once."""
-    counts = offence_counts(cases)
+    counts = case_counts(cases, "delito_estandar")
     top = _top(counts, "delito_estandar", max(top_n, highlight))
     total = counts.agg(F.sum("casos")).scalar()
     # the leading rows are among those ranked, a tiny window
@@ -210,8 +215,7 @@ def top_offences(cases: DataFrame, top_n: int = 10, highlight: int = 2) -> DataF
 def top_procedures(cases: DataFrame, top_n: int = 10) -> DataFrame:
     """Top procedures; the leader's share is over all cases, null procedures
     included, counted in the same aggregate as the per-procedure counts."""
-    counts = (cases.groupBy("tipo_tramite_estandar")
-              .agg(F.count(F.lit(1)).cast("long").alias("casos")))
+    counts = case_counts(cases, "tipo_tramite_estandar")
     total = counts.agg(F.sum("casos")).scalar()
     top = _top(counts.filter(F.col("tipo_tramite_estandar").isNotNull()), "tipo_tramite_estandar", top_n)
     lead = F.max(F.when(F.col("rank") == 1, F.col("casos"))).over(Window.partitionBy())
@@ -219,21 +223,20 @@ def top_procedures(cases: DataFrame, top_n: int = 10) -> DataFrame:
                       _pct(F.coalesce(lead, F.lit(0)), total).alias("pct_lider"))
 
 
-def top_offence_trend(cases: DataFrame, top_n: int = 5) -> DataFrame:
-    top = _top(offence_counts(cases), "delito_estandar", top_n).select("delito_estandar")
+def top_offence_trend(counts: DataFrame, top_n: int = 5) -> DataFrame:
+    """Yearly counts of the leading offences, from ``case_counts`` per anio and delito_estandar."""
     # the semi join's right side holds at most top_n rows
-    kept = cases.join(F.broadcast(top), "delito_estandar", "left_semi")
-    return kept.groupBy("anio", "delito_estandar").agg(F.count(F.lit(1)).cast("long").alias("casos"))
+    return (counts.join(F.broadcast(_leading(counts, "delito_estandar", top_n)), "delito_estandar", "left_semi")
+            .select("anio", "delito_estandar", "casos"))
 
 
-def top_pair_matrix(cases: DataFrame, top_procedures_n: int = 5, top_offences_n: int = 8) -> DataFrame:
-    procs = _top(procedure_counts(cases), "tipo_tramite_estandar", top_procedures_n).select("tipo_tramite_estandar")
-    offs = _top(offence_counts(cases), "delito_estandar", top_offences_n).select("delito_estandar")
+def top_pair_matrix(counts: DataFrame, top_procedures_n: int = 5, top_offences_n: int = 8) -> DataFrame:
+    """Pairs of leading procedures and offences, from ``case_counts`` per tipo_tramite_estandar and delito_estandar."""
     # both semi-join sides are bounded by their top-k sizes
-    kept = (cases.join(F.broadcast(procs), "tipo_tramite_estandar", "left_semi")
-            .join(F.broadcast(offs), "delito_estandar", "left_semi"))
-    return kept.groupBy("tipo_tramite_estandar", "delito_estandar").agg(
-        F.count(F.lit(1)).cast("long").alias("casos"))
+    return (counts
+            .join(F.broadcast(_leading(counts, "tipo_tramite_estandar", top_procedures_n)), "tipo_tramite_estandar", "left_semi")
+            .join(F.broadcast(_leading(counts, "delito_estandar", top_offences_n)), "delito_estandar", "left_semi")
+            .select("tipo_tramite_estandar", "delito_estandar", "casos"))
 
 
 def duration_by_offence(linked: DataFrame, top_n: int = 10, min_cases: int = 5,

@@ -12,8 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legajo.functions.frames import pass_through
 from legajo.operators import contracts
-from legajo.operators.cases import CASE_COLUMNS, build_cases, intake_prepare
+from legajo.operators.cases import CASE_COLUMNS, build_cases, intake_prepare, procedure_text, standardize_procedure
 from legajo.operators.contracts import ContractViolation
 from legajo.operators.indicators import normalize_indicators, pivot_indicators
 from legajo.operators.linkage import attach_metrics, case_metrics, link_audit
@@ -44,6 +45,15 @@ def case_dates_frame(spark: SparkSession, base: str) -> DataFrame:
     return intake_prepare(Tables(spark, base).case_intake).select("row_id", "dependencia", "fecha_ingreso", "anio", "ipp")
 
 
+def case_procedures_frame(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of ``cases_frame`` with their standard procedure only; no offence text is cleaned."""
+    t = Tables(spark, base)
+    cleaned = pass_through(intake_prepare(spread(t.case_intake)).select("row_id", "tipo_tramite_raw"),
+                           {"tipo_tramite_limpio": procedure_text(F.col("tipo_tramite_raw"))})
+    return standardize_procedure(cleaned, t.procedure_dictionary, "tipo_tramite_limpio").select(
+        "row_id", "tipo_tramite_estandar")
+
+
 def resolutions_frame(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return build_resolutions(spread(t.ruling_rows), t.ruling_dictionary)
