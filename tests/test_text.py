@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 import expected as model
 from legajo import jobs, profile
 from legajo.functions import text
+from legajo.operators.cases import clean_register
+from legajo.sources.tables import SCHEMAS
 
 
 def _column(base, table, col):
@@ -152,3 +154,23 @@ def test_fold_idempotent(spark, small):
 def test_rewrite_examples(spark, value, expected):
     rewritten = text.apply_rewrite_rules(F.col("s"), profile.OFFENCE_REWRITE_RULES)
     assert spark.createDataFrame([(value,)], "s string").select(rewritten).first()[0] == expected
+
+
+def _uses(spark, table, step, function):
+    """How often the plan of ``step`` over a table calls a function per row."""
+    rows = spark.range(1).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in SCHEMAS[table]])
+    return step(rows)._jdf.queryExecution().optimizedPlan().toString().count(f"{function}(")
+
+
+def test_register_texts_are_cleaned_once(spark):
+    # every cleaner lower-cases its text a single time: one offence, one procedure
+    assert _uses(spark, "case_intake", clean_register, "lower") == 2
+
+
+def test_any_of_finds_what_each_pattern_finds(spark):
+    patterns = [r"\bx\b", r"\bp/\s*", r"\bab|cd", "ef"]
+    df = spark.createDataFrame([(v,) for v in ("x", "ax", "a p/", "ap/", "ab", "xcd", "zef", "b")], "s string")
+    each = F.lit(False)
+    for p in patterns:
+        each = each | F.col("s").rlike(p)
+    assert df.filter(F.col("s").rlike(text._any_of(patterns)) != each).count() == 0
