@@ -10,6 +10,7 @@ import expected as model
 from legajo import jobs, profile
 from legajo.functions import text
 from legajo.operators.cases import clean_register
+from legajo.operators.rulings import with_ruling_dates
 from legajo.sources.tables import SCHEMAS
 
 
@@ -167,6 +168,10 @@ def test_register_texts_are_cleaned_once(spark):
     assert _uses(spark, "case_intake", clean_register, "lower") == 2
 
 
+def test_bare_years_are_read_once(spark):
+    assert _uses(spark, "ruling_rows", with_ruling_dates, "regexp_extract") == 1
+
+
 def test_any_of_finds_what_each_pattern_finds(spark):
     patterns = [r"\bx\b", r"\bp/\s*", r"\bab|cd", "ef"]
     df = spark.createDataFrame([(v,) for v in ("x", "ax", "a p/", "ap/", "ab", "xcd", "zef", "b")], "s string")
