@@ -29,12 +29,18 @@ CSV_OPTIONS = {
 WRITE_OPTIONS = {"quoteAll": "true", "emptyValue": '""'}
 READ_OPTIONS = {"multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
 
+# Records may span lines, so Spark reads each file in one task. This many keep a file small.
+ROWS_PER_FILE = 100_000
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed UTF-8 CSV, replacing any earlier folder at ``path``."""
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write headed UTF-8 CSV, replacing any earlier folder at ``path``.
+
+    No file has more than ``rows_per_file`` rows.
+    """
     marked = df.select(*[F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c)
                          if isinstance(df.schema[c].dataType, T.StringType) else c for c in df.columns])
-    marked.write.mode("overwrite").options(**CSV_OPTIONS).options(**WRITE_OPTIONS).csv(path)
+    marked.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).options(**CSV_OPTIONS).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

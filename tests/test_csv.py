@@ -18,6 +18,15 @@ def test_csv_round_trip_odd_text(spark):
     assert same_rows(read_csv(spark, path, df.schema), df)
 
 
+def test_csv_files_stay_small(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="legajo-csv-"), "t")
+    df = spark.range(0, 10, 1, 1)
+    write_csv(df, path, rows_per_file=4)
+    back = read_csv(spark, path, df.schema)
+    assert len(back.inputFiles()) == 3
+    assert same_rows(back, df)
+
+
 def test_cases_csv_export(spark, odd):
     got = jobs.cases_csv_export(spark, odd)
     want = jobs.cases_build(spark, odd).select(*got.columns)
