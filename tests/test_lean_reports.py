@@ -35,3 +35,13 @@ def test_equals_report_over_full_cases(spark, odd, full, name):
     else:
         want = OVER_CASES[name](cases) if name in OVER_CASES else OVER_LINKED[name](linked)
     assert same_rows(found, want)
+
+
+@pytest.mark.parametrize("name", ["register_quality_gates"])
+def test_writes_no_column_that_nobody_reads(spark, odd, monkeypatch, name):
+    written = []
+    keep = jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df: written.append(set(df.columns)) or keep(df))
+    getattr(jobs, name)(spark, odd)
+    assert written and not set().union(*written) & {
+        "delito_limpio", "caratula_anonimizada", "resolucion_raw", "ipp_original", "categorias_resolucion"}
