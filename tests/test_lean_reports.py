@@ -37,7 +37,7 @@ def test_equals_report_over_full_cases(spark, odd, full, name):
     assert same_rows(found, want)
 
 
-@pytest.mark.parametrize("name", ["register_quality_gates"])
+@pytest.mark.parametrize("name", ["register_quality_gates", "court_scorecard"])
 def test_writes_no_column_that_nobody_reads(spark, odd, monkeypatch, name):
     written = []
     keep = jobs.materialize
