@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from legajo.functions.dates import parse_iso_timestamp
 from legajo.functions.identifiers import classify_case_id
-from legajo.functions.text import WHITE_SPACE, collapse_spaces, fold_accents, unicode_trim
+from legajo.functions.text import WHITE_SPACE, clean_text, collapse_spaces, fold_accents, match_key, unicode_trim
+from legajo.operators.cases import clean_register
+from legajo.sources.tables import SCHEMAS
 from legajo.operators.rulings import split_parts
 
 
@@ -40,3 +43,25 @@ def test_split_parts(spark):
     values = ["captura", " captura ", "captura, Rebeldía", "a Y b", "a/b", "a / b", "", ",", None]
     assert _each(spark, values, split_parts) == [
         ["captura"], ["captura"], ["captura", "Rebeldía"], ["a", "b"], ["a/b"], ["a", "b"], [], [], None]
+
+
+def test_usual_words_are_cleaned_like_others(spark):
+    letters = "".join(map(chr, range(0xA1, 0x180)))
+    values = ["robo", "Elevación A JUICIO", "DAÑO", "a  b", " a", "a\u00a0b", "robo.", "straße", "", " ", None, *letters]
+    # a bracket at the end keeps text from being told as usual; it goes after cleaning
+    assert _each(spark, values, clean_text) == _each(spark, [v and v + "]" for v in values], clean_text)
+    assert _each(spark, values[:7], match_key) == ["robo", "elevacion a juicio", "dano", "a b", "a", "a b", "robo"]
+
+
+def test_dates_of_any_shape(spark):
+    values = ["2023-02-28", "2023-02-30", "2023-02-28T10:11:12", "2023-02-28 10:11:60", "0999-01-01", "2023-02-28 25:00:00",
+              "2023-2-8", "", None]
+    assert _each(spark, values, lambda c: parse_iso_timestamp(c).cast("string")) == [
+        "2023-02-28 00:00:00", None, "2023-02-28 10:11:12", "2023-02-28 10:12:00", "0999-01-01 00:00:00", None, None, None, None]
+
+
+def test_usual_offences_are_rewritten_by_compiled_steps(spark):
+    """Only text that a rule or a longer cleaning changes may reach the steps inside ``transform``."""
+    rows = spark.range(1).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in SCHEMAS["case_intake"]])
+    plan = clean_register(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" in plan and "get(transform(" not in plan.replace("ELSE get(transform(", "").replace("THEN get(transform(", "")
