@@ -22,15 +22,22 @@ ALIGNED_SLUGS = ("causas_ingresadas", "causas_finalizadas", "tramites_de_resoluc
 
 def monthly_series(cases: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Long (dependencia, periodo, serie, valor) counts of opened cases, dated
-    rulings and dated closing rulings; months with no row are absent."""
-    opened = (cases.groupBy("dependencia", month_label(F.col("fecha_ingreso")).alias("periodo"))
+    rulings and dated closing rulings; months with no row are absent.
+
+    Lines are grouped by the month's first day, and only the counts get its label.
+    """
+    def month(c: str) -> Column:
+        return F.trunc(F.col(c).cast("date"), "month").alias("_month")
+
+    opened = (cases.groupBy("dependencia", month("fecha_ingreso"))
               .agg(F.count(F.lit(1)).alias("valor"))
-              .withColumn("serie", F.lit("causas_ingresadas")))
+              .withColumns({"serie": F.lit("causas_ingresadas"), "periodo": month_label(F.col("_month"))}))
     closing = F.col("categoria_resolucion").isin(list(profile.CLOSING_CATEGORIES))
     dated = (resolutions.filter(F.col("fecha_resolucion").isNotNull())
-             .groupBy("dependencia", month_label(F.col("fecha_resolucion")).alias("periodo"))
+             .groupBy("dependencia", month("fecha_resolucion"))
              .agg(F.count(F.lit(1)).alias("tramites_de_resoluciones"),
-                  F.count_if(closing).alias("causas_finalizadas")))
+                  F.count_if(closing).alias("causas_finalizadas"))
+             .withColumn("periodo", month_label(F.col("_month"))).drop("_month"))
     rulings = (dated.unpivot(["dependencia", "periodo"],
                              ["tramites_de_resoluciones", "causas_finalizadas"], "serie", "valor")
                .filter(F.col("valor") > 0))
