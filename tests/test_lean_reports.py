@@ -37,6 +37,13 @@ def test_equals_report_over_full_cases(spark, odd, full, name):
     assert same_rows(found, want)
 
 
+@pytest.mark.parametrize("name", ["coverage_correlation", "intake_band_check", "reconciliation_summary"])
+def test_monthly_counts_are_derived_once(spark, odd, name):
+    """These reports read the counts several times, so they start from written ones and not from the lines."""
+    plan = getattr(jobs, name)(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "anio_celda" not in plan and "fecha_ingreso" not in plan
+
+
 @pytest.mark.parametrize("name", ["register_quality_gates", "court_scorecard"])
 def test_writes_no_column_that_nobody_reads(spark, odd, monkeypatch, name):
     written = []
