@@ -4,6 +4,7 @@ import pytest
 
 from helpers import same_rows
 from legajo import jobs
+from legajo.functions.identifiers import with_case_id
 from legajo.operators import linkage, reconcile, reports
 from legajo.plans import builds
 
@@ -52,3 +53,10 @@ def test_writes_no_column_that_nobody_reads(spark, odd, monkeypatch, name):
     getattr(jobs, name)(spark, odd)
     assert written and not set().union(*written) & {
         "delito_limpio", "caratula_anonimizada", "resolucion_raw", "ipp_original", "categorias_resolucion"}
+
+
+def test_repeated_ids_are_found_before_any_cleaning(spark, odd, full):
+    found = jobs.repeated_case_ids(spark, odd)
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    want = reports.repeated_case_ids(with_case_id(full[0], "ipp"))
+    assert want.count() and same_rows(found, want)
