@@ -60,3 +60,10 @@ def test_repeated_ids_are_found_before_any_cleaning(spark, odd, full):
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
     want = reports.repeated_case_ids(with_case_id(full[0], "ipp"))
     assert want.count() and same_rows(found, want)
+
+
+def test_spellings_are_grouped_after_counting(spark, odd):
+    """No condition on a group's letters is tested on every case."""
+    plan = jobs.offence_variant_clusters(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    cases_side = [line for line in plan.split("\n") if "Filter" in line and "delito_sin_tentativa" in line]
+    assert "array_distinct" in plan and not any("array_distinct" in line for line in cases_side)
