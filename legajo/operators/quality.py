@@ -13,28 +13,33 @@ from legajo import profile
 from legajo.functions.text import unicode_trim
 
 
-#: columns of the cases that the run profile reads
-PROFILED_COLUMNS = ("ipp", "tentativa", "agravado_flag", "posible_delito_multiple", "estado_match_ministerio")
+PROFILED_FLAGS = ("tentativa", "agravado_flag", "posible_delito_multiple")
 
 
-def run_profile(intake: DataFrame, not_blank: DataFrame, cases: DataFrame) -> DataFrame:
-    """(metric, value) rows describing the case build stage by stage."""
+def case_tallies(cases: DataFrame) -> DataFrame:
+    """Cases per combination of the profiled flags and the match state: a few rows, however many cases."""
+    return cases.groupBy(*PROFILED_FLAGS, "estado_match_ministerio").agg(F.count(F.lit(1)).alias("n"))
+
+
+def run_profile(intake: DataFrame, not_blank: DataFrame, tallies: DataFrame, ids: DataFrame) -> DataFrame:
+    """(metric, value) rows describing the case build stage by stage.
+
+    ``tallies`` comes from ``case_tallies``; ``ids`` has the typed id of every case.
+    """
     read = intake.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows_read").alias("metric"), "v")
     kept_blank = not_blank.agg(F.count(F.lit(1)).alias("v"))
-    stats = cases.agg(
-        F.count(F.lit(1)).alias("rows_kept"),
-        F.count_distinct(unicode_trim(F.col("ipp"))).alias("distinct_ipp"),
-        F.count_if(F.col("tentativa")).alias("tentativa"),
-        F.count_if(F.col("agravado_flag")).alias("agravado_flag"),
-        F.count_if(F.col("posible_delito_multiple")).alias("posible_delito_multiple"),
-    )
-    combined = stats.select("*", kept_blank.select("v").scalar().alias("rows_not_blank"))
+    distinct_ids = ids.agg(F.count_distinct(unicode_trim(F.col("ipp"))).alias("v"))
+    stats = tallies.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_kept"),
+        *[F.coalesce(F.sum(F.when(F.col(c), F.col("n"))), F.lit(0)).alias(c) for c in PROFILED_FLAGS])
+    combined = stats.select("*", kept_blank.select("v").scalar().alias("rows_not_blank"),
+                            distinct_ids.select("v").scalar().alias("distinct_ipp"))
     metrics = ["rows_not_blank", "rows_kept", "rows_bad_or_early_date", "distinct_ipp",
                "tentativa", "agravado_flag", "posible_delito_multiple"]
     combined = combined.withColumn("rows_bad_or_early_date", F.col("rows_not_blank") - F.col("rows_kept"))
     fixed = combined.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("value")) for m in metrics])))
-    states = (cases.groupBy("estado_match_ministerio").agg(F.count(F.lit(1)).alias("value"))
+    states = (tallies.groupBy("estado_match_ministerio").agg(F.sum("n").alias("value"))
               .select(F.concat(F.lit("status_"), F.col("estado_match_ministerio")).alias("metric"),
                       F.col("value").cast("long")))
     return read.select("metric", F.col("v").cast("long").alias("value")).unionByName(fixed).unionByName(states)

@@ -62,6 +62,18 @@ def test_repeated_ids_are_found_before_any_cleaning(spark, odd, full):
     assert want.count() and same_rows(found, want)
 
 
+def test_run_profile_writes_tallies_only(spark, odd, full, monkeypatch):
+    written = []
+    keep = jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df: written.append(keep(df)) or written[-1])
+    found = {r.metric: r.value for r in jobs.run_profile(spark, odd).collect()}
+    cases = full[0]
+    assert [set(w.columns) & {"row_id", "ipp"} for w in written] == [set()]
+    assert found["rows_kept"] == cases.count()
+    assert found["distinct_ipp"] == cases.filter("ipp is not null").select("ipp").distinct().count()
+    assert found["agravado_flag"] == cases.filter("agravado_flag").count()
+
+
 def test_spellings_are_grouped_after_counting(spark, odd):
     """No condition on a group's letters is tested on every case."""
     plan = jobs.offence_variant_clusters(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
