@@ -39,6 +39,15 @@ def test_case_ids(spark, typed, kind):
     assert _each(spark, [typed], classify_case_id) == [kind]
 
 
+def test_split_parts_compiles(spark):
+    """Cells are split without a step that runs interpreted, also at the edges and around empty parts."""
+    values = [" / a", "a - - b", " a , ,b ,", "é\u00a0/\u00a0b\u2003", "a Y b y", ",", "a/b - c"]
+    assert _each(spark, values, split_parts) == [
+        ["a"], ["a", "- b"], ["a", "b"], ["é", "b"], ["a", "b y"], [], ["a/b", "c"]]
+    plan = spark.createDataFrame([("a",)], "v string").select(split_parts(F.col("v")))
+    assert "lambda" not in plan._jdf.queryExecution().analyzed().toString()
+
+
 def test_split_parts(spark):
     values = ["captura", " captura ", "captura, Rebeldía", "a Y b", "a/b", "a / b", "", ",", None]
     assert _each(spark, values, split_parts) == [
